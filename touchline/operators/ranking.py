@@ -69,13 +69,18 @@ def flag_highlight(view: DataFrame, score: str | Column, key: str = "player_id",
     With ``annotation``, an ``annotation`` column holds it on the story row
     and null elsewhere.
     """
+    scope = list(scope)
+    if not scope:
+        # A single scope over the whole view: join on a constant key.
+        view = view.withColumn("_all", F.lit(0))
+        scope = ["_all"]
     winners = pick_winners(view, score, key, scope, mode).select(*scope, F.col(key).alias("_win"))
-    joined = view.join(F.broadcast(winners), list(scope), "left")
+    joined = view.join(F.broadcast(winners), scope, "left")
     flagged = joined.withColumn(out, F.coalesce(F.col(key) == F.col("_win"), F.lit(False))).drop("_win")
     if annotation is not None:
         text = F.lit(annotation) if isinstance(annotation, str) else annotation
         flagged = flagged.withColumn("annotation", F.when(F.col(out), text))
-    return flagged
+    return flagged.drop("_all")
 
 
 def position(order: Sequence[Column], scope: Sequence[str] = SCOPE) -> Column:
