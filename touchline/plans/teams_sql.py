@@ -10,9 +10,9 @@ CREDITED = "CASE WHEN starts_with(team_id, '[') THEN json_extract_string(team_id
 TOTALS = f"""
 parts AS (
   SELECT league, season, {CREDITED} AS team_id,
-    coalesce(list_reduce(list_transform(data, lambda e: coalesce(e.goals_added_for::DECIMAL(38, 18), 0)),
+    coalesce(list_reduce(list_transform(data, lambda e: coalesce(e.goals_added_for::VARCHAR::DECIMAL(38, 18), 0)),
                          lambda a, b: a + b, 0::DECIMAL(38, 18)), 0) AS f,
-    coalesce(list_reduce(list_transform(data, lambda e: coalesce(e.goals_added_against::DECIMAL(38, 18), 0)),
+    coalesce(list_reduce(list_transform(data, lambda e: coalesce(e.goals_added_against::VARCHAR::DECIMAL(38, 18), 0)),
                          lambda a, b: a + b, 0::DECIMAL(38, 18)), 0) AS a
   FROM team_goals_added),
 tot AS (SELECT league, season, team_id, sum(f)::DOUBLE AS ga_for, sum(a)::DOUBLE AS ga_against
@@ -49,8 +49,8 @@ LEAGUE_PICTURE = f"""WITH {CURRENT.strip()}, r AS (
     row_number() OVER (PARTITION BY c.league, c.season ORDER BY c.xgoals_against, c.team_id)::INTEGER AS defence_rank
   FROM cur c LEFT JOIN teams t USING (team_id)),
 r2 AS (SELECT *, (attack_rank + defence_rank)::INTEGER AS rank_sum,
-  percentile_cont(0.5) WITHIN GROUP (ORDER BY xgf) OVER (PARTITION BY league, season) AS median_xgf,
-  percentile_cont(0.5) WITHIN GROUP (ORDER BY xga) OVER (PARTITION BY league, season) AS median_xga FROM r),
+  quantile_cont(xgf, 0.5) OVER (PARTITION BY league, season) AS median_xgf,
+  quantile_cont(xga, 0.5) OVER (PARTITION BY league, season) AS median_xga FROM r),
 w AS (SELECT league, season, arg_min(team_id, (rank_sum, team_id)) AS win FROM r2 GROUP BY ALL)
 SELECT r2.league, r2.season, team_id, abbr, xgf, xga, attack_rank, defence_rank, rank_sum, median_xgf, median_xga,
        team_id = w.win AS highlight

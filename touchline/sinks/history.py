@@ -72,25 +72,32 @@ def as_of_snapshots(rows: DataFrame, keys: Sequence[str], ts: str = "fetched_at"
 
     For each calendar date D on which some row was fetched, and each key,
     the row with the latest ``ts`` on or before the end of D (keys not yet
-    fetched are absent).  Each row is valid from its fetch day until the
-    key's next fetch day; that interval is expanded to its calendar days and
-    equi-joined to the snapshot dates, so no pair of rows and dates is
-    formed outside the output.
+    fetched are absent).
+
+    The snapshot dates are numbered in order.  A key's newest row of a
+    fetch day is valid from that day's number up to the number before the
+    key's next fetch day (or the last number), so exploding that range of
+    numbers yields exactly the output rows; the date comes back through an
+    equi-join.  The numbered dates hold one row per calendar day with a
+    fetch, a size set by the length of the history rather than by the
+    volume of data, so they are broadcast.
     """
     keys = list(keys)
-    day = F.to_date(F.col(ts))
     rest = [c for c in rows.columns if c not in keys]
+    day = F.to_date(F.col(ts))
     daily = (rows.withColumn("_day", day)
              .groupBy(*keys, "_day").agg(F.max_by(F.struct(*rest), F.col(ts)).alias("_row")))
-    # A key's fetch days are few (one per delivery), so this window is small per key.
-    nxt = F.lead("_day").over(Window.partitionBy(*keys).orderBy("_day"))
     dates = rows.select(day.alias("snapshot_date")).distinct()
-    # The last snapshot date closes every open interval; one value reaches the driver.
-    last_day = dates.agg(F.max("snapshot_date")).first()[0]
-    if last_day is None:
-        return rows.limit(0).select(F.lit(None).cast("date").alias("snapshot_date"), *keys, *rest)
-    spans = daily.withColumn("_next", nxt)
-    until = F.coalesce(F.date_sub(F.col("_next"), 1), F.lit(last_day))
-    expanded = spans.select(*keys, "_row", F.explode(F.sequence(F.col("_day"), until)).alias("snapshot_date"))
-    return (expanded.join(dates, "snapshot_date", "left_semi")
-            .select("snapshot_date", *keys, *[F.col(f"_row.{c}").alias(c) for c in rest]))
+    everything = Window.partitionBy()
+    numbered = dates.select(
+        "snapshot_date",
+        F.row_number().over(everything.orderBy("snapshot_date")).alias("_n"),
+        F.count(F.lit(1)).over(everything).alias("_last"))
+    by_day = numbered.select(F.col("snapshot_date").alias("_day"), "_n", "_last")
+    spans = daily.join(F.broadcast(by_day), "_day")
+    # A key's fetch days are few (one per delivery), so this window is small per key.
+    nxt = F.lead("_n").over(Window.partitionBy(*keys).orderBy("_n"))
+    spans = spans.withColumn("_to", F.coalesce(nxt - 1, F.col("_last")))
+    expanded = spans.select(*keys, "_row", F.explode(F.sequence(F.col("_n"), F.col("_to"))).alias("_n"))
+    dated = expanded.join(F.broadcast(numbered.select("_n", "snapshot_date")), "_n")
+    return dated.select("snapshot_date", *keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
