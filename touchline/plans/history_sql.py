@@ -37,12 +37,6 @@ SELECT tot.season, tot.goals AS total_goals, tot.season = p.peak AS is_peak, tot
        lead.leader_team, lead.leader_goals
 FROM tot CROSS JOIN p LEFT JOIN lead USING (season)"""
 
-BOX_SCORES = """SELECT season, player, nation, pos, squad, age, born, mp, starts, min, gls, ast, pk, pkatt, crdy, crdr
-FROM field_player_seasons"""
-
-UNION_SEASONS = """SELECT season, player, squad, min, gls, ast, CASE WHEN season >= 2016 THEN pk END AS pk,
-  CASE WHEN season >= 2016 THEN pkatt END AS pkatt FROM field_player_seasons"""
-
 QUERIES = {
     "season_goal_totals": SEASON_GOAL_TOTALS,
     "team_season_goal_totals": TEAM_SEASON_GOAL_TOTALS,
@@ -50,7 +44,4 @@ QUERIES = {
     "canonical_team": CANONICAL_TEAM,
     "team_scoring_by_season": TEAM_SCORING_BY_SEASON,
     "historical_trend_report": HISTORICAL_TREND_REPORT,
-    "scan_awards_xlsx": BOX_SCORES,
-    "scan_field_player_season": BOX_SCORES,
-    "union_seasons": UNION_SEASONS,
 }

@@ -26,6 +26,7 @@ from touchline.sinks.files import read_csv, read_json, write_csv, write_json
 from touchline.sinks.history import (
     as_of_snapshots, read_history, retain_newest, snapshot_changes as changes_between, write_snapshot,
 )
+from touchline.sinks.layout import write_partitions
 from touchline.storage import run_folder
 from touchline.tables import Tables
 
@@ -126,8 +127,7 @@ def match_event_load_job(events: DataFrame, matches: DataFrame, table_path: str,
     the unknown-match rows to the quarantine.  A rerun replaces the
     partitions it writes, so it never duplicates."""
     clean = S.clean_events_view(events, matches)
-    (clean.repartition("competition_id", "season_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("competition_id", "season_id").parquet(table_path))
+    write_partitions(clean, table_path, ["competition_id", "season_id"])
     S.unknown_match_events(events, matches).write.mode("overwrite").parquet(quarantine_path)
     return table_path
 

@@ -278,6 +278,12 @@ QUERIES = {
     "team_rosters": TEAM_ROSTERS,
     "teammate_leaders": TEAMMATE_LEADERS,
     "scan_dimensions": SCAN_DIMENSIONS,
+    "sink_view_json": """WITH cur AS (SELECT * FROM player_xgoals
+  QUALIFY row_number() OVER (PARTITION BY player_id, season ORDER BY fetched_at DESC) = 1)
+SELECT league, season, team_id,
+  list({'player_id': player_id, 'minutes': minutes, 'xgoals': xgoals} ORDER BY minutes DESC NULLS LAST, player_id)
+    AS players
+FROM cur GROUP BY ALL""",
     "sink_csv": """SELECT player_id, season, league, team_id, minutes, xgoals, xassists, goals, shots, fetched_at
 FROM player_xgoals QUALIFY row_number() OVER (PARTITION BY player_id, season ORDER BY fetched_at DESC) = 1""",
     "tabular_export": f"""WITH {CURRENT}
@@ -289,9 +295,4 @@ FROM cur c LEFT JOIN names n USING (player_id) WHERE c.minutes >= 900""",
   CASE WHEN player_id IS NULL THEN 'player_id' WHEN team_id IS NULL THEN 'team_id' WHEN minutes IS NULL THEN 'minutes'
        WHEN xgoals IS NULL THEN 'xgoals' WHEN xassists IS NULL THEN 'xassists' WHEN goals IS NULL THEN 'goals' END AS reason
 FROM player_xgoals""",
-    "scan_stats_api": """SELECT league, season, player_id, team_id, minutes, xgoals, xassists, goals, shots, fetched_at
-FROM player_xgoals""",
-    "incremental_refresh": """SELECT player_id, season, league, team_id, minutes, xgoals, xassists, goals, shots, fetched_at
-FROM player_xgoals QUALIFY row_number() OVER (PARTITION BY player_id, season ORDER BY fetched_at DESC) = 1""",
-    "players_upsert": SCAN_DIMENSIONS,
 }

@@ -73,13 +73,6 @@ SELECT e.match_id, e.index AS event_pos, e.period, e.minute, e.second, e.type.na
        m.competition_id, m.season_id, m.match_date
 FROM ev e JOIN matches m USING (match_id)"""
 
-INCREMENTAL_SHOT_INGEST = f"""WITH {SHOTS.strip()}
-SELECT match_id, event_pos, period, minute, second, team AS team_name, player AS player_name, x, y, xg, outcome,
-       body_part, technique, loaded_at FROM flat"""
-
-SCAN_MATCH_EVENTS = """SELECT DISTINCT ON (match_id, index) match_id, index AS event_pos, period, minute, second, type,
-  team, player, location, shot FROM match_events"""
-
 QUERIES = {
     "flatten_shots": FLATTEN_SHOTS,
     "mirror_shots": MIRROR_SHOTS,
@@ -93,6 +86,4 @@ QUERIES = {
     "scan_competitions": SCAN_COMPETITIONS,
     "scan_matches": SCAN_MATCHES,
     "match_event_load": MATCH_EVENT_LOAD,
-    "incremental_shot_ingest": INCREMENTAL_SHOT_INGEST,
-    "scan_match_events": SCAN_MATCH_EVENTS,
 }

@@ -16,15 +16,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.sinks.layout import write_partitions
+
 SNAPSHOT_PARTITIONS = ("snapshot_date", "league", "season")
 KEEP_SNAPSHOTS = 12
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = SNAPSHOT_PARTITIONS) -> str:
     """Store rows carrying ``snapshot_date`` and scope columns in the history at ``path``."""
-    (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-    return path
+    return write_partitions(df, path, partition_by)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -49,8 +49,7 @@ def retain_newest(spark: SparkSession, history_path: str, out_path: str, keep: i
     """
     history = read_history(spark, history_path)
     kept = history.join(F.broadcast(newest_dates(history, keep)), "snapshot_date", "left_semi")
-    kept.repartition(*partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(out_path)
-    return out_path
+    return write_partitions(kept, out_path, partition_by, dynamic=False, mode="errorifexists")
 
 
 def snapshot_changes(history: DataFrame, columns: Sequence[str]) -> DataFrame:

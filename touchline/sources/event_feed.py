@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from touchline.operators.filters import filter_match_stage
 
@@ -30,32 +31,10 @@ def read_event_files(spark: SparkSession, path: str, schema: str = EVENT_SCHEMA)
         F.col("_metadata.file_name").alias("_file"), "value")
     events = files.select(
         F.regexp_extract("_file", r"(\d+)(?:\.[A-Za-z]+)?$", 1).cast("bigint").alias("match_id"),
-        F.posexplode(F.from_json("value", f"ARRAY<STRUCT<{_struct_fields(schema)}>>", {"mode": "FAILFAST"})))
+        F.posexplode(F.from_json("value", ArrayType(StructType.fromDDL(schema)), {"mode": "FAILFAST"})))
     return events.select("match_id", (F.col("pos") + 1).cast("bigint").alias("event_pos"), "col.*")
 
 
-def _struct_fields(ddl: str) -> str:
-    # "a INT, b STRUCT<...>" -> "a: INT, b: STRUCT<...>" at the top level only.
-    out, depth = [], 0
-    parts, cur = [], ""
-    for ch in ddl:
-        if ch == "<":
-            depth += 1
-        elif ch == ">":
-            depth -= 1
-        if ch == "," and depth == 0:
-            parts.append(cur.strip())
-            cur = ""
-        else:
-            cur += ch
-    if cur.strip():
-        parts.append(cur.strip())
-    for p in parts:
-        name, _, typ = p.partition(" ")
-        out.append(f"{name}: {typ}")
-    return ", ".join(out)
-
-
 def competition_seasons(competitions: DataFrame, competition_name: str = DEFAULT_COMPETITION) -> DataFrame:
     """Distinct catalogue rows of one competition, matched exactly by name."""
     return competitions.filter(F.col("competition_name") == F.lit(competition_name)).select(

@@ -2,9 +2,11 @@
 
 On a cluster the session names a shared folder in ``spark.checkpoint.dir``;
 jobs put their tables, stream checkpoints and exports below it, one fresh
-folder per run.  Only when the setting is absent (a local session, as in
-tests) does ``shared_root`` choose a local folder and record it in the
-session, so later calls agree.
+folder per run, and cut long lineages with ``DataFrame.checkpoint()`` into
+it.  Only a local session (``local`` master, as in tests and single-machine
+runs) without the setting gets a folder of its own, recorded in the session
+so later calls agree.  A cluster session without the setting is an error:
+a folder on one machine is not visible to the executors of another.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get(_KEY, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {_KEY} to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="touchline-")
         spark.conf.set(_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -19,6 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.operators.current import latest_rows
+from touchline.sinks.layout import write_partitions
 from touchline.storage import shared_root
 
 KEY_BUCKETS = 64
@@ -52,8 +53,7 @@ def merge_latest(batch: DataFrame, table: str, keys: Sequence[str], order_by: st
     else:
         merged = fresh
     merged = merged.checkpoint()
-    (merged.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(table))
+    write_partitions(merged, table, partition_by)
     return touched
 
 
