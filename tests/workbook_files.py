@@ -1,8 +1,8 @@
-"""A minimal workbook writer used to stage spreadsheet inputs.
+"""A minimal workbook writer for building spreadsheet inputs in tests.
 
 Text cells alternate between shared strings and inline strings; integers
 are numeric cells; None leaves the cell out.  A second sheet holds unrelated
-content.
+content, which readers of the first sheet must ignore.
 """
 
 from __future__ import annotations

@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from touchline.sources.delimited import CSV_READ_OPTIONS
 
@@ -31,13 +33,22 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ("season",
     return path
 
 
+# Stands for a quoted empty field while reading, so it is not taken for null.
+_EMPTY_MARK = "\ue000empty\ue000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read CSV files written by ``write_csv`` with a declared schema.
 
-    Partition columns named in ``schema`` come from the folder names.
+    An unquoted empty field is null and a quoted one (``""``) the empty
+    string.  Partition columns named in ``schema`` come from the folder names.
     """
-    opts = dict(CSV_READ_OPTIONS, timestampFormat=TIMESTAMP_FORMAT, timestampNTZFormat=TIMESTAMP_FORMAT)
-    return spark.read.schema(schema).options(**opts).csv(path)
+    opts = dict(CSV_READ_OPTIONS, timestampFormat=TIMESTAMP_FORMAT, timestampNTZFormat=TIMESTAMP_FORMAT,
+                emptyValue=_EMPTY_MARK)
+    df = spark.read.schema(schema).options(**opts).csv(path)
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    return df.select(*[F.when(F.col(c) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(c)).alias(c)
+                       if c in text else F.col(c) for c in df.columns])
 
 
 def write_json(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> str:

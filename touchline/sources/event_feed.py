@@ -69,7 +69,8 @@ def season_matches(competitions: DataFrame, matches: DataFrame, competition_name
 def read_match_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Match header files (JSON arrays) with competition and season ids taken
     from a ``<competition_id>/<season_id>.json`` path."""
-    df = spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
+    df = (spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST")
+          .option("recursiveFileLookup", True).json(path))
     p = F.col("_metadata.file_path")
     return df.select(
         F.regexp_extract(p, r"/(\d+)/\d+\.json$", 1).cast("bigint").alias("competition_id"),

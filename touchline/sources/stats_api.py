@@ -119,7 +119,7 @@ if DataSource is not None:
             params = {"season_name": str(partition.season)}
             if self.minimum_minutes > 0:
                 params["minimum_minutes"] = str(self.minimum_minutes)
-            body = transport(self.endpoint, partition.league, params)
+            body = transport(self.options.get("base", ""), self.endpoint, partition.league, params)
             rows = json.loads(body)
             names = [f.name for f in self.schema.fields]
             for obj in rows:
@@ -129,8 +129,9 @@ if DataSource is not None:
 
     class StatsServiceSource(DataSource):
         """``spark.read.format("stats_service")`` with options endpoint,
-        leagues, seasons (comma lists) and transport (``module:function``
-        taking (endpoint, league, params) and returning the response text)."""
+        leagues, seasons (comma lists), base (the service address) and
+        transport (``module:function`` taking (base, endpoint, league,
+        params) and returning the response text)."""
 
         @classmethod
         def name(cls):
@@ -169,10 +170,11 @@ def register_stats_service(spark: SparkSession) -> None:
 
 
 def read_stats_service(spark: SparkSession, endpoint: str, leagues: Iterable[str], seasons: Iterable[int],
-                       transport: str, minimum_minutes: int = 0, minutes: str = "minutes") -> DataFrame:
+                       transport: str, base: str = "", minimum_minutes: int = 0,
+                       minutes: str = "minutes") -> DataFrame:
     """Read an endpoint for every league and season through the data source."""
     register_stats_service(spark)
-    df = (spark.read.format("stats_service").option("endpoint", endpoint)
+    df = (spark.read.format("stats_service").option("endpoint", endpoint).option("base", base)
           .option("leagues", ",".join(leagues)).option("seasons", ",".join(str(s) for s in seasons))
           .option("transport", transport).option("minutes_field", minutes).load())
     if minimum_minutes > 0:
