@@ -6,11 +6,11 @@ small tables; the views they read are computed over the whole inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import round_half_even
-from touchline.operators.current import current_teams, latest_player_names
+from touchline.operators.current import latest_player_names
 from touchline.operators.joins import team_abbreviations
 from touchline.plans import players as P
 from touchline.plans import teams as T
@@ -34,66 +34,80 @@ def _num(c: Column | str, places: int, signed: bool = False) -> Column:
     return F.format_string(fmt, round_half_even(c, places))
 
 
+def dashboard_views(t: Tables) -> dict[str, DataFrame]:
+    """Every dashboard view over all leagues and seasons, in dashboard order."""
+    return {
+        "league_picture": T.league_picture_view(t.team_xgoals, t.teams),
+        "team_xg_differential": T.team_xg_differential_view(t.team_xgoals),
+        "team_goals_added": T.team_goals_added_view(t.team_goals_added, t.teams),
+        "shot_quality": P.shot_quality_view(t.player_xgoals),
+        "playmaking_style": P.playmaking_style_view(t.player_goals_added),
+        "player_finishing": P.player_finishing_view(t.player_xgoals),
+        "player_creation": P.player_creation_view(t.player_xgoals),
+        "goals_added_leaderboard": P.goals_added_leaderboard_view(t.player_goals_added),
+        "goalkeeper_performance": P.goalkeeper_performance_view(t.goalkeeper_xgoals, t.players),
+        "team_rosters": P.team_rosters_view(t.player_xgoals, t.player_goals_added, t.players),
+    }
+
+
 def _story(view: DataFrame, name: str, subject: str, value: str, headline: Column) -> DataFrame:
-    return view.filter(F.col("highlight")).select(
-        *SCOPE, F.lit(name).alias("view"), F.col(subject).alias("subject"),
-        F.col(value).cast("double").alias("value"), headline.alias("headline"))
+    return view.select(*SCOPE, F.lit(name).alias("view"), F.col(subject).alias("subject"),
+                       F.col(value).cast("double").alias("value"), headline.alias("headline"))
 
 
-def _named(rows: DataFrame, names: DataFrame) -> DataFrame:
-    joined = rows.join(names.select("player_id", "player_name"), "player_id", "left")
+def _named(story: DataFrame, names: DataFrame) -> DataFrame:
+    # Story rows are one per scope, so only they meet the name dimension.
+    joined = story.join(names.select("player_id", "player_name"), "player_id", "left")
     return joined.withColumn("name", F.coalesce(F.col("player_name"), F.col("player_id"))).drop("player_name")
 
 
-def story_rows(t: Tables) -> DataFrame:
-    """Headlines of every view's story row: (league, season, view, subject, value, headline)."""
-    names = latest_player_names(t.players)
-    teams = t.teams
+def story_rows_of(views: dict[str, DataFrame], players: DataFrame, teams: DataFrame) -> DataFrame:
+    """Headlines of the story rows of ``views`` (as built by ``dashboard_views``):
+    (league, season, view, subject, value, headline)."""
+    names = latest_player_names(players)
+    told = {name: view.filter(F.col("highlight")) for name, view in views.items() if name != "team_rosters"}
     parts: list[DataFrame] = []
 
-    lp = T.league_picture_view(t.team_xgoals, teams)
-    parts.append(_story(lp, "league_picture", "team_id", "rank_sum", F.format_string(
+    parts.append(_story(told["league_picture"], "league_picture", "team_id", "rank_sum", F.format_string(
         "%s has the best balance of attack and defence: rank %d for xG created and %d for xG allowed.",
         F.col("abbr"), F.col("attack_rank"), F.col("defence_rank"))))
 
-    diff = team_abbreviations(T.team_xg_differential_view(t.team_xgoals), teams)
+    diff = team_abbreviations(told["team_xg_differential"], teams)
     parts.append(_story(diff, "team_xg_differential", "team_id", "diff", F.format_string(
         "%s has the season's largest xG %s at %s.", F.col("abbr"), F.col("direction"),
         _num("diff", 2, signed=True))))
 
-    ga = T.team_goals_added_view(t.team_goals_added, teams)
-    parts.append(_story(ga, "team_goals_added", "team_id", "net", F.format_string(
+    parts.append(_story(told["team_goals_added"], "team_goals_added", "team_id", "net", F.format_string(
         "%s has the %s net goals added at %s.", F.col("abbr"),
         F.when(F.col("net") >= 0, "best").otherwise("weakest"), _num("net_r", 2, signed=True))))
 
-    sq = _named(P.shot_quality_view(t.player_xgoals), names)
+    sq = _named(told["shot_quality"], names)
     parts.append(_story(sq, "shot_quality", "player_id", "xg_per_shot", F.format_string(
         "%s takes the best chances, at %s xG per shot.", F.col("name"), _num("xg_per_shot", 3))))
 
-    pm = _named(P.playmaking_style_view(t.player_goals_added), names)
+    pm = _named(told["playmaking_style"], names)
     parts.append(_story(pm, "playmaking_style", "player_id", "skew", F.format_string(
         "%s leans most towards passing, at %s goals added per 96 over dribbling.", F.col("name"),
         _num("skew", 4, signed=True))))
 
-    fin = _named(P.player_finishing_view(t.player_xgoals), names)
+    fin = _named(told["player_finishing"], names)
     parts.append(_story(fin, "player_finishing", "player_id", "skill", F.format_string(
         "%s finishes best against expectation, at %s goals per 96 over xG.", F.col("name"),
         _num("skill", 4, signed=True))))
 
-    cr = _named(P.player_creation_view(t.player_xgoals), names)
+    cr = _named(told["player_creation"], names)
     parts.append(_story(cr, "player_creation", "player_id", "balance", F.format_string(
         "%s creates best both ways, with %s xG and %s xA per 96.", F.col("name"), _num("xg96", 4),
         _num("xa96", 4))))
 
-    lb = _named(P.goals_added_leaderboard_view(t.player_goals_added), names)
+    lb = _named(told["goals_added_leaderboard"], names)
     parts.append(_story(lb, "goals_added_leaderboard", "player_id", "total", F.format_string(
         "%s tops goals added with %s, of %d qualified players.", F.col("name"), _num("total", 3),
         F.col("n_qualified"))))
 
-    gk = P.goalkeeper_performance_view(t.goalkeeper_xgoals, t.players)
-    parts.append(_story(gk, "goalkeeper_performance", "player_id", "gsae", F.format_string(
-        "%s saves the most goals above expected, at %s for the season.", F.col("name"),
-        _num("gsae", 3, signed=True))))
+    parts.append(_story(told["goalkeeper_performance"], "goalkeeper_performance", "player_id", "gsae",
+                        F.format_string("%s saves the most goals above expected, at %s for the season.",
+                                        F.col("name"), _num("gsae", 3, signed=True))))
 
     out = parts[0]
     for p in parts[1:]:
@@ -101,38 +115,57 @@ def story_rows(t: Tables) -> DataFrame:
     return out
 
 
-def findings_view(t: Tables) -> DataFrame:
-    """One headline per view for each scope with current team rows, in view order."""
-    scopes = current_teams(t.team_xgoals).select(*SCOPE).distinct()
+def story_rows(t: Tables) -> DataFrame:
+    """Headlines of every view's story row: (league, season, view, subject, value, headline)."""
+    return story_rows_of(dashboard_views(t), t.players, t.teams)
+
+
+def findings_of(views: dict[str, DataFrame], players: DataFrame, teams: DataFrame) -> DataFrame:
+    """One headline per view for each scope with current team rows, in view order.
+
+    The scopes are those of the league picture, which holds every current
+    team row.
+    """
+    scopes = views["league_picture"].select(*SCOPE).distinct()
     rosters = scopes.select(*SCOPE, F.lit("team_rosters").alias("view"), F.lit(None).cast("string").alias("subject"),
                             F.lit(None).cast("double").alias("value"), F.lit(ROSTER_HEADLINE).alias("headline"))
-    stories = story_rows(t).join(scopes, SCOPE, "left_semi").unionByName(rosters)
+    stories = story_rows_of(views, players, teams).join(scopes, SCOPE, "left_semi").unionByName(rosters)
     order = F.create_map(*[x for i, v in enumerate(VIEW_ORDER) for x in (F.lit(v), F.lit(i))])
-    from pyspark.sql import Window
+    # At most one row per view in a scope, so this window sorts a handful of rows.
     pos = F.row_number().over(Window.partitionBy(*SCOPE).orderBy(order[F.col("view")]))
     return stories.select(*SCOPE, pos.alias("position"), "view", "subject", "value", "headline")
 
 
+def findings_view(t: Tables) -> DataFrame:
+    """One headline per view for each scope with current team rows, in view order."""
+    return findings_of(dashboard_views(t), t.players, t.teams)
+
+
 def _sentence(c: Column) -> Column:
     return F.concat(F.regexp_replace(c, r"\.+$", ""), F.lit("."))
 
 
 def story_lede_view(findings: DataFrame) -> DataFrame:
     """Lead headline (league picture, else the first view) joined to the first
-    present player headline that is a different view."""
-    lead_priority = F.when(F.col("view") == "league_picture", F.lit(0)).otherwise(F.col("position"))
-    lead = findings.groupBy(*SCOPE).agg(
-        F.min_by(F.struct("view", "headline"), lead_priority).alias("lead"))
+    present player headline that is a different view.
+
+    A scope holds at most one row per view, so its rows are gathered into one
+    short list and both picks are made on that list in a single pass.
+    """
     pref = F.create_map(*[x for i, v in enumerate(LEDE_SECOND) for x in (F.lit(v), F.lit(i))])
-    candidates = (findings.filter(F.col("view").isin(LEDE_SECOND))
-                  .join(lead.select(*SCOPE, F.col("lead.view").alias("_lead_view")), SCOPE)
-                  .filter(F.col("view") != F.col("_lead_view")))
-    second = candidates.groupBy(*SCOPE).agg(
-        F.min_by(F.struct("view", "headline"), pref[F.col("view")]).alias("second"))
-    joined = lead.join(second, SCOPE, "left")
+    lead_rank = F.when(F.col("view") == "league_picture", F.lit(0)).otherwise(F.col("position"))
+    ranked = findings.select(*SCOPE, F.struct(lead_rank.alias("lead_rank"),
+                                               F.coalesce(pref[F.col("view")], F.lit(len(LEDE_SECOND))).alias("pref"),
+                                               "view", "headline").alias("f"))
+    per_scope = ranked.groupBy(*SCOPE).agg(F.collect_list("f").alias("fs"))
+    lead = F.array_min(F.transform("fs", lambda f: F.struct(f["lead_rank"], f["view"], f["headline"])))
+    with_lead = per_scope.select(*SCOPE, "fs", lead.alias("lead"))
+    seconds = F.filter("fs", lambda f: (f["pref"] < len(LEDE_SECOND)) & (f["view"] != F.col("lead.view")))
+    second = F.array_min(F.transform(seconds, lambda f: F.struct(f["pref"], f["view"], f["headline"])))
+    picked = with_lead.select(*SCOPE, "lead", second.alias("second"))
     lede = F.when(F.col("second").isNull(), _sentence(F.col("lead.headline"))).otherwise(
         F.concat(_sentence(F.col("lead.headline")), F.lit(" "), _sentence(F.col("second.headline"))))
-    return joined.select(*SCOPE, F.col("lead.view").alias("lead_view"), F.col("second.view").alias("second_view"),
+    return picked.select(*SCOPE, F.col("lead.view").alias("lead_view"), F.col("second.view").alias("second_view"),
                          lede.alias("lede"))
 
 

@@ -187,29 +187,21 @@ def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
 # Season dashboard and weekly publish
 
 
-def dashboard_views(t: Tables) -> dict[str, DataFrame]:
-    """Every dashboard view over all leagues and seasons."""
-    return {
-        "league_picture": T.league_picture_view(t.team_xgoals, t.teams),
-        "team_xg_differential": T.team_xg_differential_view(t.team_xgoals),
-        "team_goals_added": T.team_goals_added_view(t.team_goals_added, t.teams),
-        "shot_quality": P.shot_quality_view(t.player_xgoals),
-        "playmaking_style": P.playmaking_style_view(t.player_goals_added),
-        "player_finishing": P.player_finishing_view(t.player_xgoals),
-        "player_creation": P.player_creation_view(t.player_xgoals),
-        "goals_added_leaderboard": P.goals_added_leaderboard_view(t.player_goals_added),
-        "goalkeeper_performance": P.goalkeeper_performance_view(t.goalkeeper_xgoals, t.players),
-        "team_rosters": P.team_rosters_view(t.player_xgoals, t.player_goals_added, t.players),
-    }
-
-
 def season_dashboard_job(t: Tables, out: str) -> str:
-    """Write each view as a JSON dataset per league and season, and the findings and ledes."""
-    for name, view in dashboard_views(t).items():
-        write_json(view, f"{out}/views/{name}", ["league", "season"])
-    findings = FI.findings_view(t)
-    write_json(findings, f"{out}/findings", ["league", "season"])
-    write_json(FI.story_lede_view(findings), f"{out}/ledes", ["league", "season"])
+    """Write each view as a JSON dataset per league and season, then the
+    findings and ledes.
+
+    The findings are built from the views as written, read back, so no view
+    is computed twice and the findings do not carry the views' lineage.
+    """
+    spark = t.spark
+    stored = {}
+    for name, view in FI.dashboard_views(t).items():
+        path = write_json(view, f"{out}/views/{name}", ["league", "season"])
+        stored[name] = read_json(spark, path, view.schema)
+    findings_path = write_json(FI.findings_of(stored, t.players, t.teams), f"{out}/findings", ["league", "season"])
+    written = read_json(spark, findings_path, FINDINGS_SCHEMA)
+    write_json(FI.story_lede_view(written), f"{out}/ledes", ["league", "season"])
     return out
 
 

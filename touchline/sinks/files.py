@@ -12,8 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
+from touchline.sinks.layout import spread_for_write
 from touchline.sources.delimited import CSV_READ_OPTIONS
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -25,10 +26,16 @@ CSV_WRITE_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ("season",), mode: str = "overwrite") -> str:
-    """Write ``df`` as header CSV files, one folder per partition value."""
-    w = df.write.mode(mode).options(**CSV_WRITE_OPTIONS)
+    """Write ``df`` as header CSV files, one folder per partition value.
+
+    Each task writes a contiguous range of partition values, so a folder
+    gets a few files rather than one per task.
+    """
     if partition_by:
+        w = spread_for_write(df, partition_by).write.mode(mode).options(**CSV_WRITE_OPTIONS)
         w = w.partitionBy(*partition_by)
+    else:
+        w = df.write.mode(mode).options(**CSV_WRITE_OPTIONS)
     w.csv(path)
     return path
 
@@ -53,6 +60,8 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_json(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> str:
     """Write ``df`` as JSON lines with null fields written out."""
+    if partition_by:
+        df = spread_for_write(df, partition_by)
     w = (df.write.mode(mode).option("ignoreNullFields", "false")
          .option("timestampFormat", TIMESTAMP_FORMAT).option("timestampNTZFormat", TIMESTAMP_FORMAT))
     if partition_by:
@@ -61,6 +70,7 @@ def write_json(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode:
     return path
 
 
-def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_json(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Read JSON lines written by ``write_json`` with a declared schema."""
     return (spark.read.schema(schema).option("mode", "FAILFAST")
             .option("timestampFormat", TIMESTAMP_FORMAT).option("timestampNTZFormat", TIMESTAMP_FORMAT).json(path))
