@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.workbook_files import workbook_bytes
 from touchline.sinks.files import read_csv, read_json, write_csv, write_json
-from touchline.sinks.history import read_history, retain_newest, snapshot_changes, write_snapshot
+from touchline.sinks.history import read_history, retain_newest, snapshot_changes, write_snapshot, write_version
 from touchline.sources.delimited import read_franchises, read_stadiums
 from touchline.sources.event_feed import read_event_files, read_match_files
 from touchline.sources.stats_api import ENDPOINT_SCHEMAS, read_saved_responses, read_stats_service
@@ -204,3 +204,16 @@ def test_retention_and_changes(spark, tmp_path):
     assert sorted(tuple(r) for r in changes.collect()) == [("added", "a", 4.0), ("removed", "a", 3.0)]
     same = _snapshots(spark, [(days[0], "L", 1, "a", 1.0), (days[1], "L", 1, "a", 1.0)])
     assert snapshot_changes(same, ["team_id", "v"]).count() == 0
+
+
+def test_versions_keep_the_newest_dates_and_reruns_replace(spark, tmp_path):
+    root = str(tmp_path / "versions")
+    days = [dt.date(2026, 1, 1) + dt.timedelta(days=7 * i) for i in range(5)]
+    for i, d in enumerate(days):
+        today = spark.createDataFrame([(d, "L", float(i))], "snapshot_date DATE, league STRING, v DOUBLE")
+        version = write_version(spark, root, today, d, keep=3)
+    assert sorted(r["snapshot_date"] for r in version.collect()) == days[2:]
+    again = spark.createDataFrame([(days[-1], "L", 9.0)], "snapshot_date DATE, league STRING, v DOUBLE")
+    version = write_version(spark, root, again, days[-1], keep=3)
+    assert sorted((r["snapshot_date"], r["v"]) for r in version.collect()) == [
+        (days[2], 2.0), (days[3], 3.0), (days[4], 9.0)]

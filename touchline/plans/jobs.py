@@ -25,6 +25,7 @@ from touchline.plans import teams as T
 from touchline.sinks.files import read_csv, read_json, write_csv, write_json
 from touchline.sinks.history import (
     as_of_snapshots, read_history, retain_newest, snapshot_changes as changes_between, write_snapshot,
+    write_version,
 )
 from touchline.sinks.layout import write_partitions
 from touchline.storage import run_folder
@@ -188,60 +189,61 @@ def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def season_dashboard_job(t: Tables, out: str) -> str:
-    """Write each view as a JSON dataset per league and season, then the
+    """Write each view as a JSON dataset, one folder per league, then the
     findings and ledes.
 
     The findings are built from the views as written, read back, so no view
     is computed twice and the findings do not carry the views' lineage.
+    Result views are small (a row per team or player and season), so one
+    folder per league keeps files few; season is a column.
     """
     spark = t.spark
     stored = {}
     for name, view in FI.dashboard_views(t).items():
-        path = write_json(view, f"{out}/views/{name}", ["league", "season"])
+        path = write_json(view, f"{out}/views/{name}", ["league"])
         stored[name] = read_json(spark, path, view.schema)
-    findings_path = write_json(FI.findings_of(stored, t.players, t.teams), f"{out}/findings", ["league", "season"])
+    findings_path = write_json(FI.findings_of(stored, t.players, t.teams), f"{out}/findings", ["league"])
     written = read_json(spark, findings_path, FINDINGS_SCHEMA)
-    write_json(FI.story_lede_view(written), f"{out}/ledes", ["league", "season"])
+    write_json(FI.story_lede_view(written), f"{out}/ledes", ["league"])
     return out
 
 
-FINDINGS_SCHEMA = ("position INT, view STRING, subject STRING, value DOUBLE, headline STRING, "
-                   "league STRING, season INT")
+FINDINGS_SCHEMA = ("league STRING, season INT, position INT, view STRING, subject STRING, value DOUBLE, "
+                   "headline STRING")
+FINDINGS_COLUMNS = ["league", "season", "position", "view", "subject", "value", "headline"]
 
 
 def season_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """The whole dashboard job for every league and season; returns the findings written."""
     out = season_dashboard_job(Tables(spark, folder), run_folder(spark, "dashboard"))
-    return read_json(spark, f"{out}/findings", FINDINGS_SCHEMA).select(
-        "league", "season", "position", "view", "subject", "value", "headline")
+    return read_json(spark, f"{out}/findings", FINDINGS_SCHEMA).select(*FINDINGS_COLUMNS)
 
 
-def weekly_publish_job(t: Tables, history_root: str, snapshot_date: dt.date, keep: int = 12) -> DataFrame:
-    """Rebuild the findings, store them as the dated snapshot, keep the
-    newest ``keep`` dates and publish only when they differ from the
-    previous snapshot.  Returns one status row."""
+def weekly_publish_job(t: Tables, root: str, snapshot_date: dt.date, keep: int = 12) -> DataFrame:
+    """Rebuild the findings, store them as the dated snapshot in a new
+    version of the history at ``<root>/findings`` holding the newest
+    ``keep`` dates, and publish them below ``<root>/published`` only when
+    they differ from the previous snapshot.  Returns one status row."""
     spark = t.spark
-    history = f"{history_root}/findings"
     dated = FI.findings_view(t).withColumn("snapshot_date", F.lit(snapshot_date))
-    write_snapshot(dated, history)
-    retained = retain_newest(spark, history, f"{history_root}/retained-{snapshot_date.isoformat()}", keep)
-    cols = ["league", "season", "position", "view", "subject", "value", "headline"]
-    changes = changes_between(read_history(spark, retained), cols)
+    version = write_version(spark, f"{root}/findings", dated, snapshot_date, keep)
+    changes = changes_between(version, FINDINGS_COLUMNS)
     counts = changes.groupBy().agg(
         F.sum(F.when(F.col("change") == "added", 1).otherwise(0)).alias("added"),
         F.sum(F.when(F.col("change") == "removed", 1).otherwise(0)).alias("removed")).first()
     added, removed = int(counts["added"] or 0), int(counts["removed"] or 0)
     publish = (added + removed) > 0
     if publish:
-        (read_history(spark, retained).filter(F.col("snapshot_date") == F.lit(snapshot_date)).drop("snapshot_date")
-         .write.mode("overwrite").partitionBy("league", "season")
-         .json(f"{history_root}/published/{snapshot_date.isoformat()}"))
+        today = version.filter(F.col("snapshot_date") == F.lit(snapshot_date)).select(*FINDINGS_COLUMNS)
+        write_json(today, f"{root}/published/{snapshot_date.isoformat()}", ["league"])
     return spark.createDataFrame(
-        [(snapshot_date, added, removed, publish, retained)],
-        "snapshot_date DATE, added BIGINT, removed BIGINT, published BOOLEAN, history STRING")
+        [(snapshot_date, added, removed, publish)],
+        "snapshot_date DATE, added BIGINT, removed BIGINT, published BOOLEAN")
 
 
-def weekly_publish(spark: SparkSession, folder: str, snapshot_date: dt.date | None = None) -> DataFrame:
-    """One scheduled run of the weekly publish, dated today unless given."""
+def weekly_publish(spark: SparkSession, folder: str, snapshot_date: dt.date | None = None,
+                   root: str | None = None) -> DataFrame:
+    """One scheduled run of the weekly publish, dated today unless given,
+    keeping its history at ``root`` (a new folder unless given)."""
     day = snapshot_date or dt.datetime.now(dt.timezone.utc).date()
-    return weekly_publish_job(Tables(spark, folder), run_folder(spark, "weekly"), day)
+    return weekly_publish_job(Tables(spark, folder), root or run_folder(spark, "weekly"), day)

@@ -6,17 +6,22 @@ snapshot again replaces exactly its date and scopes and leaves every other
 partition alone; a replayed write is idempotent.
 
 Retention never deletes in place: it writes the kept dates to a new
-location, which becomes the history.
+location, which becomes the history.  Whole-result snapshots (the weekly
+publish) are kept as versions: each run appends a version holding the
+newest dates, and readers take the newest version.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.sinks.layout import write_partitions
+from touchline.storage import shared_root
 
 SNAPSHOT_PARTITIONS = ("snapshot_date", "league", "season")
 KEEP_SNAPSHOTS = 12
@@ -100,3 +105,50 @@ def as_of_snapshots(rows: DataFrame, keys: Sequence[str], ts: str = "fetched_at"
     expanded = spans.select(*keys, "_row", F.explode(F.sequence(F.col("_n"), F.col("_to"))).alias("_n"))
     dated = expanded.join(F.broadcast(numbered.select("_n", "snapshot_date")), "_n")
     return dated.select("snapshot_date", *keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
+
+
+# ---------------------------------------------------------------------------
+# Versioned history of whole-result snapshots
+
+VERSION = "as_of"
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def previous_version(spark: SparkSession, root: str, before: dt.date) -> DataFrame | None:
+    """The newest stored version of the history at ``root`` older than ``before``."""
+    stored = _stored(spark, root)
+    if stored is None:
+        return None
+    older = stored.filter(F.col(VERSION) < F.lit(before))
+    # One value reaches the driver: the newest version date.
+    newest = older.agg(F.max(VERSION)).first()[0]
+    if newest is None:
+        return None
+    return older.filter(F.col(VERSION) == F.lit(newest)).drop(VERSION)
+
+
+def write_version(spark: SparkSession, root: str, today: DataFrame, snapshot_date: dt.date,
+                  keep: int = KEEP_SNAPSHOTS) -> DataFrame:
+    """Store a new version of the history: the previous version's dates plus
+    ``today`` (rows carrying ``snapshot_date``), cut to the ``keep`` newest
+    dates.
+
+    Versions are appended under ``<root>/as_of=<date>/snapshot_date=<date>``
+    and never deleted, so retention needs no delete; readers take the newest
+    version.  Writing the same date again replaces only that version, so a
+    rerun on the same day is idempotent.  Returns the new version.
+    """
+    shared_root(spark)
+    prev = previous_version(spark, root, snapshot_date)
+    rows = today if prev is None else prev.filter(F.col("snapshot_date") != F.lit(snapshot_date)).unionByName(today)
+    kept = rows.join(F.broadcast(newest_dates(rows, keep)), "snapshot_date", "left_semi")
+    # Cut the lineage to the stored versions before writing next to them.
+    kept = kept.withColumn(VERSION, F.lit(snapshot_date)).checkpoint()
+    write_partitions(kept, root, [VERSION, "snapshot_date"])
+    return spark.read.parquet(root).filter(F.col(VERSION) == F.lit(snapshot_date)).drop(VERSION)
