@@ -111,3 +111,13 @@ def test_expressions_stay_in_the_jvm(spark):
     plan = df.select(per96("v", "m"), round_half_even("v", 3), first_team_id("t"), outcome_label("t"),
                      strip_text("t"))._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan
+
+
+def test_rates_reproduce_worked_examples(spark):
+    # Minutes, xG and xA with their rounded per-96 rates, worked by hand.
+    rows = [(1691, 5.903, 5.648, 0.3351, 0.3206), (1636, 8.163, 3.200, 0.4790, 0.1878),
+            (1241, 8.409, 2.306, 0.6505, 0.1784)]
+    df = spark.createDataFrame(rows, "m BIGINT, xg DOUBLE, xa DOUBLE, xg96 DOUBLE, xa96 DOUBLE")
+    got = df.select(round_half_even(per96("xg", "m"), 4).alias("a"), round_half_even(per96("xa", "m"), 4).alias("b"),
+                    "xg96", "xa96").collect()
+    assert all(r["a"] == r["xg96"] and r["b"] == r["xa96"] for r in got)

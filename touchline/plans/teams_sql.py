@@ -108,11 +108,22 @@ SELECT 'added' AS change, * FROM (SELECT * FROM n EXCEPT ALL SELECT * FROM o)
 UNION ALL
 SELECT 'removed', * FROM (SELECT * FROM o EXCEPT ALL SELECT * FROM n)"""
 
+ORDER_RESULTS = f"""WITH {CURRENT.strip()}, n AS (
+  SELECT c.league, c.season, c.team_id,
+    coalesce(regexp_replace(t.team_name, '^\\s+|\\s+$', '', 'g'), c.team_id) AS name,
+    c.xgoals_for - c.xgoals_against AS v
+  FROM cur c LEFT JOIN teams t USING (team_id))
+SELECT league, season, team_id, name,
+  row_number() OVER (PARTITION BY league, season ORDER BY v DESC, team_id)::INTEGER AS by_value,
+  row_number() OVER (PARTITION BY league, season ORDER BY icu_sort_key(name, 'und'), team_id)::INTEGER AS by_name
+FROM n"""
+
 QUERIES = {
     "rank_sum_ordinal": RANKS,
     "rank_sum_average": RANK_SUM_AVERAGE,
     "league_medians": LEAGUE_MEDIANS,
     "league_picture": LEAGUE_PICTURE,
+    "order_results": ORDER_RESULTS,
     "team_xg_differential": TEAM_XG_DIFFERENTIAL,
     "team_action_totals": TEAM_ACTION_TOTALS,
     "team_goals_added": TEAM_GOALS_ADDED,
