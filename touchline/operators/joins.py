@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions import first_team_id
 from touchline.operators.current import latest_player_names
 
 
@@ -31,11 +30,6 @@ def join_player_left(rows: DataFrame, players: DataFrame, id_col: str = "player_
     return rows.join(names, id_col, "left")
 
 
-def with_credited_team(df: DataFrame, source: str = "team_id", out: str = "team") -> DataFrame:
-    """Add the credited team (first id of a JSON list, or the id itself)."""
-    return df.withColumn(out, first_team_id(source))
-
-
 def lookup_with_fallback(rows: DataFrame, players: DataFrame, teams: DataFrame,
                          id_col: str = "player_id", team_col: str = "team_ref") -> DataFrame:
     """Add ``name``, ``team`` and ``team_name`` with fallbacks to the raw ids.

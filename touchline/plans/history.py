@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import strip_text
 from touchline.operators.aggregates import goal_totals
-from touchline.operators.ranking import flag_highlight, pick_winners
+from touchline.operators.ranking import flag_highlight
 from touchline.tables import Tables
 
 

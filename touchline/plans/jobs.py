@@ -21,7 +21,6 @@ from touchline.operators.joins import join_player_left, join_team_inner
 from touchline.plans import findings as FI
 from touchline.plans import players as P
 from touchline.plans import shots as S
-from touchline.plans import teams as T
 from touchline.sinks.files import read_csv, read_json, write_csv, write_json
 from touchline.sinks.history import (
     as_of_snapshots, read_history, retain_newest, snapshot_changes as changes_between, write_snapshot,

@@ -17,7 +17,7 @@ from touchline.operators.filters import (
     MIN_SHOTS, QUALIFYING_MINUTES, filter_min_shots, filter_qualified, filter_roster_floor,
 )
 from touchline.operators.joins import join_player_left, lookup_id_then_name, lookup_with_fallback as lookup_names
-from touchline.operators.ranking import flag_highlight, pick_extreme as pick_extremes, pick_winners, top_n
+from touchline.operators.ranking import flag_highlight, pick_extreme as pick_extremes, top_n
 from touchline.plans.pools import goals_added_totals, qualified_players, with_names
 from touchline.tables import Tables
 
@@ -384,5 +384,3 @@ def scan_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """The player dimension with one row per id, the newest delivered row winning."""
     return latest_player_names(Tables(spark, folder).players)
 
-
-__all__ = [n for n in dir() if not n.startswith("_")]

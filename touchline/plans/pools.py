@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions import distinct_action_total, first_team_id
-from touchline.operators.current import current_players, latest_player_names, latest_rows
+from touchline.functions import distinct_action_total
+from touchline.operators.current import current_players, latest_rows
 from touchline.operators.filters import QUALIFYING_MINUTES, filter_qualified
 from touchline.operators.joins import join_player_left
 
@@ -30,11 +30,3 @@ def goals_added_totals(player_goals_added: DataFrame, floor: int | None = QUALIF
     pool = current if floor is None else filter_qualified(current, floor, minutes="minutes_played")
     total, n_actions = distinct_action_total("data")
     return pool.withColumn("total", total).withColumn("n_actions", n_actions)
-
-
-def credited(df: DataFrame, out: str = "team") -> DataFrame:
-    return df.withColumn(out, first_team_id("team_id"))
-
-
-def names_dimension(players: DataFrame) -> DataFrame:
-    return latest_player_names(players)

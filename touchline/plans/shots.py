@@ -122,10 +122,23 @@ def match_label_view(events: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def match_listing_view(matches: DataFrame) -> DataFrame:
-    pos = F.row_number().over(Window.partitionBy("competition_id", "season_id")
-                              .orderBy(F.col("match_date").asc(), F.col("match_id").asc()))
-    return matches.select(
-        "competition_id", "season_id", pos.alias("position"), "match_id", "match_date",
+    """Matches with their 1-based position within the competition season by
+    date, then match id.
+
+    A competition season may hold many matches, so no window sorts a whole
+    season.  Matches are counted per day, a season's day counts (at most one
+    row per calendar day) give each day's offset, and only the matches of
+    one day are ordered by id.
+    """
+    season = ["competition_id", "season_id"]
+    per_day = matches.groupBy(*season, "match_date").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*season).orderBy("match_date").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(*season, "match_date",
+                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within_day = F.row_number().over(Window.partitionBy(*season, "match_date").orderBy("match_id"))
+    numbered = matches.withColumn("_k", within_day).join(offsets, [*season, "match_date"])
+    return numbered.select(
+        *season, (F.col("_offset") + F.col("_k")).cast("int").alias("position"), "match_id", "match_date",
         F.col("home_team.home_team_name").alias("home_team"), F.col("away_team.away_team_name").alias("away_team"),
         "home_score", "away_score", F.coalesce(F.col("competition_stage.name"), F.lit("")).alias("stage"))
 
