@@ -55,8 +55,15 @@ def _story(view: DataFrame, name: str, subject: str, value: str, headline: Colum
                        F.col(value).cast("double").alias("value"), headline.alias("headline"))
 
 
-def _named(story: DataFrame, names: DataFrame) -> DataFrame:
-    # Story rows are one per scope, so only they meet the name dimension.
+def _named(story: DataFrame, players: DataFrame) -> DataFrame:
+    """Story rows with the newest name of their player, else the id.
+
+    Story rows are one per scope, so the player dimension is first cut to
+    their ids (a broadcast set bounded by the number of scopes) and only
+    those players' rows are reduced to their newest name.
+    """
+    ids = story.select("player_id").distinct()
+    names = latest_player_names(players.join(F.broadcast(ids), "player_id", "left_semi"))
     joined = story.join(names.select("player_id", "player_name"), "player_id", "left")
     return joined.withColumn("name", F.coalesce(F.col("player_name"), F.col("player_id"))).drop("player_name")
 
@@ -64,7 +71,6 @@ def _named(story: DataFrame, names: DataFrame) -> DataFrame:
 def story_rows_of(views: dict[str, DataFrame], players: DataFrame, teams: DataFrame) -> DataFrame:
     """Headlines of the story rows of ``views`` (as built by ``dashboard_views``):
     (league, season, view, subject, value, headline)."""
-    names = latest_player_names(players)
     told = {name: view.filter(F.col("highlight")) for name, view in views.items() if name != "team_rosters"}
     parts: list[DataFrame] = []
 
@@ -81,26 +87,26 @@ def story_rows_of(views: dict[str, DataFrame], players: DataFrame, teams: DataFr
         "%s has the %s net goals added at %s.", F.col("abbr"),
         F.when(F.col("net") >= 0, "best").otherwise("weakest"), _num("net_r", 2, signed=True))))
 
-    sq = _named(told["shot_quality"], names)
+    sq = _named(told["shot_quality"], players)
     parts.append(_story(sq, "shot_quality", "player_id", "xg_per_shot", F.format_string(
         "%s takes the best chances, at %s xG per shot.", F.col("name"), _num("xg_per_shot", 3))))
 
-    pm = _named(told["playmaking_style"], names)
+    pm = _named(told["playmaking_style"], players)
     parts.append(_story(pm, "playmaking_style", "player_id", "skew", F.format_string(
         "%s leans most towards passing, at %s goals added per 96 over dribbling.", F.col("name"),
         _num("skew", 4, signed=True))))
 
-    fin = _named(told["player_finishing"], names)
+    fin = _named(told["player_finishing"], players)
     parts.append(_story(fin, "player_finishing", "player_id", "skill", F.format_string(
         "%s finishes best against expectation, at %s goals per 96 over xG.", F.col("name"),
         _num("skill", 4, signed=True))))
 
-    cr = _named(told["player_creation"], names)
+    cr = _named(told["player_creation"], players)
     parts.append(_story(cr, "player_creation", "player_id", "balance", F.format_string(
         "%s creates best both ways, with %s xG and %s xA per 96.", F.col("name"), _num("xg96", 4),
         _num("xa96", 4))))
 
-    lb = _named(told["goals_added_leaderboard"], names)
+    lb = _named(told["goals_added_leaderboard"], players)
     parts.append(_story(lb, "goals_added_leaderboard", "player_id", "total", F.format_string(
         "%s tops goals added with %s, of %d qualified players.", F.col("name"), _num("total", 3),
         F.col("n_qualified"))))
