@@ -11,7 +11,9 @@ from touchline.operators.aggregates import collect_groups, league_medians, pool_
 from touchline.operators.current import latest_rows
 from touchline.operators.filters import filter_min_shots, filter_qualified, filter_roster_floor, roster_floor
 from touchline.operators.joins import lookup_id_then_name
-from touchline.operators.ranking import average_rank, flag_highlight, pick_extreme, pick_winners, top_n
+from touchline.operators.ranking import (
+    average_rank, flag_highlight, flag_highlight_in_small_groups, pick_extreme, pick_winners, top_n,
+)
 from touchline.operators.sets import added_and_removed, union_by_name
 from touchline.sinks.history import as_of_snapshots
 
@@ -66,6 +68,18 @@ def test_flag_highlight_one_row_per_scored_scope(spark):
                    ("L", 2, "z", False, None), ("M", 1, "q", True, "top")]
 
 
+def test_small_group_highlight_agrees_with_the_aggregate_pick(spark):
+    rows = [("L", 1, "b", -2.0), ("L", 1, "a", 2.0), ("L", 1, "c", None), ("L", 2, "z", None),
+            ("M", 1, "q", -1.0), ("M", 1, "p", 0.5)]
+    df = spark.createDataFrame(rows, "league STRING, season INT, team_id STRING, s DOUBLE")
+    for mode in ("max", "min", "abs"):
+        window = flag_highlight_in_small_groups(df, "s", "team_id", mode=mode)
+        grouped = flag_highlight(df, "s", "team_id", mode=mode)
+        assert _rows(window, "team_id", "highlight") == _rows(grouped, "team_id", "highlight")
+    assert _rows(flag_highlight_in_small_groups(df, "s", "team_id", mode="abs").filter("highlight"),
+                 "team_id") == [("a",), ("q",)]
+
+
 def test_flag_highlight_without_scope(spark):
     df = spark.createDataFrame([(2019, 10), (2017, 12), (2018, 12)], "season INT, goals BIGINT")
     out = flag_highlight(flag_highlight(df, "goals", "season", [], "max", out="peak"),

@@ -83,6 +83,19 @@ def flag_highlight(view: DataFrame, score: str | Column, key: str = "player_id",
     return flagged.drop("_all")
 
 
+def flag_highlight_in_small_groups(view: DataFrame, score: str | Column, key: str = "team_id",
+                                   scope: Sequence[str] = SCOPE, mode: str = "max",
+                                   out: str = "highlight") -> DataFrame:
+    """``flag_highlight`` for views whose scopes are small, fixed-size groups
+    (a league's teams in a season): the story row is the first of a window
+    over the scope, which saves the separate aggregation and join.  Do not use
+    it on player-sized scopes."""
+    s = F.col(score) if isinstance(score, str) else score
+    order = _order_key(s, F.col(key), mode)
+    first = F.row_number().over(Window.partitionBy(*scope).orderBy(s.isNull(), order)) == 1
+    return view.withColumn(out, first & s.isNotNull())
+
+
 def position(order: Sequence[Column], scope: Sequence[str] = SCOPE) -> Column:
     """1-based ordinal position within the scope; ``order`` must end in a unique key."""
     return F.row_number().over(Window.partitionBy(*scope).orderBy(*order))

@@ -4,7 +4,7 @@ small, fixed-size group, so ranks use windows over the scope."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import round_half_even, strip_text
@@ -13,7 +13,7 @@ from touchline.operators.aggregates import team_action_totals as action_totals
 from touchline.operators.current import current_teams
 from touchline.operators.joins import join_team_inner as join_teams
 from touchline.operators.joins import team_abbreviations
-from touchline.operators.ranking import average_rank, flag_highlight, position
+from touchline.operators.ranking import average_rank, flag_highlight_in_small_groups, position
 from touchline.tables import Tables
 
 SCOPE = ["league", "season"]
@@ -32,10 +32,10 @@ def league_picture_view(team_xgoals: DataFrame, teams: DataFrame) -> DataFrame:
     cur = current_teams(team_xgoals).select(*SCOPE, "team_id", F.col("xgoals_for").alias("xgf"),
                                             F.col("xgoals_against").alias("xga"))
     ranked = ordinal_ranks(team_abbreviations(cur, teams), "xgf", "xga")
-    medians = scope_medians(cur, "xgf", "xga", SCOPE).select(*SCOPE, "median_xgf", "median_xga")
-    # One row per scope: bounded by the number of (league, season) pairs.
-    with_medians = ranked.join(F.broadcast(medians), SCOPE, "left")
-    flagged = flag_highlight(with_medians, "rank_sum", "team_id", SCOPE, "min")
+    whole_scope = Window.partitionBy(*SCOPE)
+    with_medians = (ranked.withColumn("median_xgf", F.percentile("xgf", 0.5).over(whole_scope))
+                    .withColumn("median_xga", F.percentile("xga", 0.5).over(whole_scope)))
+    flagged = flag_highlight_in_small_groups(with_medians, "rank_sum", "team_id", SCOPE, "min")
     return flagged.select(*SCOPE, "team_id", "abbr", "xgf", "xga", "attack_rank", "defence_rank", "rank_sum",
                           "median_xgf", "median_xga", "highlight")
 
@@ -46,7 +46,7 @@ def team_xg_differential_view(team_xgoals: DataFrame, supplied: bool = False) ->
     diff = F.col("xgoal_difference") if supplied else F.col("xgoals_for") - F.col("xgoals_against")
     rows = cur.select(*SCOPE, "team_id", diff.alias("diff"))
     rows = rows.withColumn("position", position([F.col("diff").desc(), F.col("team_id").asc()], SCOPE))
-    flagged = flag_highlight(rows, "diff", "team_id", SCOPE, "abs")
+    flagged = flag_highlight_in_small_groups(rows, "diff", "team_id", SCOPE, "abs")
     direction = F.when(F.col("highlight"), F.when(F.col("diff") < 0, "deficit").otherwise("edge"))
     return flagged.select(*SCOPE, "team_id", "diff", "position", "highlight", direction.alias("direction"))
 
@@ -55,7 +55,7 @@ def team_goals_added_view(team_goals_added: DataFrame, teams: DataFrame) -> Data
     totals = action_totals(team_goals_added)
     net = totals.withColumn("net", F.col("ga_for") - F.col("ga_against"))
     net = team_abbreviations(net, teams).withColumn("net_r", round_half_even("net", 2))
-    flagged = flag_highlight(net, "net", "team_id", SCOPE, "abs")
+    flagged = flag_highlight_in_small_groups(net, "net", "team_id", SCOPE, "abs")
     direction = F.when(F.col("highlight"), F.when(F.col("net") >= 0, "positive").otherwise("negative"))
     return flagged.select(*SCOPE, "team_id", "abbr", "ga_for", "ga_against", "net", "net_r", "highlight",
                           direction.alias("direction"))
