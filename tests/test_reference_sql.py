@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.oracle import compare
+from tests.sql_compare import compare
 from touchline.plans import jobs, players, shots, teams, history
 from touchline.plans.reference_sql import reference_sql
 
