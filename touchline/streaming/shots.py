@@ -6,6 +6,11 @@ Parquet file sink.  The file sink commits each batch in its own log, so a
 restart resumes after the last committed batch with no duplicates or gaps,
 and redelivered files add nothing because their events are already in the
 de-duplication state.
+
+The state has no watermark: late corrections may land weeks after a match
+and must still count once.  Shots are filtered before the de-duplication,
+so the state holds shot keys only (a few dozen per match); for long-lived
+streams run the session with the RocksDB state store provider.
 """
 
 from __future__ import annotations
