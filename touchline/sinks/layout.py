@@ -8,6 +8,10 @@ row, keeps each task's rows within a few partition folders while cutting a
 large partition value into several tasks' ranges.  The hash is
 deterministic, so a task that is run again after a lost executor writes the
 same rows.
+
+Range partitioning samples its input once to place the range bounds.  The
+writers here follow a shuffle (de-duplication, aggregation or a merge), so
+the sample reads that shuffle's output rather than recomputing the inputs.
 """
 
 from __future__ import annotations
