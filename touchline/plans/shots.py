@@ -147,8 +147,10 @@ def clean_events_view(events: DataFrame, matches: DataFrame) -> DataFrame:
     """Distinct events of known matches, flattened and tagged with the match's
     competition, season and date."""
     header = matches.select("match_id", "competition_id", "season_id", "match_date")
-    known = distinct_events(events.join(header.select("match_id"), "match_id", "left_semi"))
-    return known.join(header, "match_id", "inner").select(
+    # Copies collapse in the map-side part of the de-duplication, so a much
+    # repeated file never reaches the join as a hot key.
+    known = distinct_events(events).join(header, "match_id", "inner")
+    return known.select(
         "match_id", F.col("index").alias("event_pos"), "period", "minute", "second",
         F.col("type.name").alias("type_name"), F.col("team.id").alias("team_id"),
         F.col("team.name").alias("team_name"), F.col("player.id").alias("player_id"),
