@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import round_half_even
-from touchline.operators.current import latest_player_names
+from touchline.operators.current import current_teams, latest_player_names
 from touchline.operators.joins import team_abbreviations
 from touchline.plans import players as P
 from touchline.plans import teams as T
@@ -55,17 +55,28 @@ def _story(view: DataFrame, name: str, subject: str, value: str, headline: Colum
                        F.col(value).cast("double").alias("value"), headline.alias("headline"))
 
 
-def _named(story: DataFrame, players: DataFrame) -> DataFrame:
-    """Story rows with the newest name of their player, else the id.
+def _player_story(view: DataFrame, name: str, value: str, x1: str | None = None, x2: str | None = None,
+                  n: str | None = None) -> DataFrame:
+    """A player view's story row with the fields its headline needs."""
+    no_double, no_count = F.lit(None).cast("double"), F.lit(None).cast("bigint")
+    return view.select(*SCOPE, F.lit(name).alias("view"), F.col("player_id").alias("subject"),
+                       F.col(value).cast("double").alias("value"),
+                       (F.col(x1) if x1 else no_double).alias("x1"), (F.col(x2) if x2 else no_double).alias("x2"),
+                       (F.col(n) if n else no_count).alias("n"))
 
-    Story rows are one per scope, so the player dimension is first cut to
-    their ids (a broadcast set bounded by the number of scopes) and only
-    those players' rows are reduced to their newest name.
+
+def _named(stories: DataFrame, players: DataFrame) -> DataFrame:
+    """Player story rows with the newest name of their player, else the id.
+
+    Story rows are one per view and scope, so the player dimension is first
+    cut to their ids (a broadcast set bounded by the number of scopes) and
+    only those players' rows are reduced to their newest name, once for all
+    player views.
     """
-    ids = story.select("player_id").distinct()
+    ids = stories.select(F.col("subject").alias("player_id")).distinct()
     names = latest_player_names(players.join(F.broadcast(ids), "player_id", "left_semi"))
-    joined = story.join(names.select("player_id", "player_name"), "player_id", "left")
-    return joined.withColumn("name", F.coalesce(F.col("player_name"), F.col("player_id"))).drop("player_name")
+    joined = stories.join(names.select(F.col("player_id").alias("subject"), "player_name"), "subject", "left")
+    return joined.withColumn("name", F.coalesce(F.col("player_name"), F.col("subject"))).drop("player_name")
 
 
 def story_rows_of(views: dict[str, DataFrame], players: DataFrame, teams: DataFrame) -> DataFrame:
@@ -87,34 +98,33 @@ def story_rows_of(views: dict[str, DataFrame], players: DataFrame, teams: DataFr
         "%s has the %s net goals added at %s.", F.col("abbr"),
         F.when(F.col("net") >= 0, "best").otherwise("weakest"), _num("net_r", 2, signed=True))))
 
-    sq = _named(told["shot_quality"], players)
-    parts.append(_story(sq, "shot_quality", "player_id", "xg_per_shot", F.format_string(
-        "%s takes the best chances, at %s xG per shot.", F.col("name"), _num("xg_per_shot", 3))))
-
-    pm = _named(told["playmaking_style"], players)
-    parts.append(_story(pm, "playmaking_style", "player_id", "skew", F.format_string(
-        "%s leans most towards passing, at %s goals added per 96 over dribbling.", F.col("name"),
-        _num("skew", 4, signed=True))))
-
-    fin = _named(told["player_finishing"], players)
-    parts.append(_story(fin, "player_finishing", "player_id", "skill", F.format_string(
-        "%s finishes best against expectation, at %s goals per 96 over xG.", F.col("name"),
-        _num("skill", 4, signed=True))))
-
-    cr = _named(told["player_creation"], players)
-    parts.append(_story(cr, "player_creation", "player_id", "balance", F.format_string(
-        "%s creates best both ways, with %s xG and %s xA per 96.", F.col("name"), _num("xg96", 4),
-        _num("xa96", 4))))
-
-    lb = _named(told["goals_added_leaderboard"], players)
-    parts.append(_story(lb, "goals_added_leaderboard", "player_id", "total", F.format_string(
-        "%s tops goals added with %s, of %d qualified players.", F.col("name"), _num("total", 3),
-        F.col("n_qualified"))))
-
     parts.append(_story(told["goalkeeper_performance"], "goalkeeper_performance", "player_id", "gsae",
                         F.format_string("%s saves the most goals above expected, at %s for the season.",
                                         F.col("name"), _num("gsae", 3, signed=True))))
 
+    stories = (_player_story(told["shot_quality"], "shot_quality", "xg_per_shot")
+               .unionByName(_player_story(told["playmaking_style"], "playmaking_style", "skew"))
+               .unionByName(_player_story(told["player_finishing"], "player_finishing", "skill"))
+               .unionByName(_player_story(told["player_creation"], "player_creation", "balance", "xg96", "xa96"))
+               .unionByName(_player_story(told["goals_added_leaderboard"], "goals_added_leaderboard", "total",
+                                          n="n_qualified")))
+    named = _named(stories, players)
+    view, name = F.col("view"), F.col("name")
+    headline = (
+        F.when(view == "shot_quality", F.format_string(
+            "%s takes the best chances, at %s xG per shot.", name, _num("value", 3)))
+        .when(view == "playmaking_style", F.format_string(
+            "%s leans most towards passing, at %s goals added per 96 over dribbling.", name,
+            _num("value", 4, signed=True)))
+        .when(view == "player_finishing", F.format_string(
+            "%s finishes best against expectation, at %s goals per 96 over xG.", name,
+            _num("value", 4, signed=True)))
+        .when(view == "player_creation", F.format_string(
+            "%s creates best both ways, with %s xG and %s xA per 96.", name, _num("x1", 4), _num("x2", 4)))
+        .when(view == "goals_added_leaderboard", F.format_string(
+            "%s tops goals added with %s, of %d qualified players.", name, _num("value", 3), F.col("n"))))
+    parts.append(named.select(*SCOPE, "view", "subject", "value", headline.alias("headline")))
+
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -126,13 +136,16 @@ def story_rows(t: Tables) -> DataFrame:
     return story_rows_of(dashboard_views(t), t.players, t.teams)
 
 
-def findings_of(views: dict[str, DataFrame], players: DataFrame, teams: DataFrame) -> DataFrame:
+def findings_of(views: dict[str, DataFrame], players: DataFrame, teams: DataFrame,
+                scopes: DataFrame | None = None) -> DataFrame:
     """One headline per view for each scope with current team rows, in view order.
 
-    The scopes are those of the league picture, which holds every current
+    ``scopes`` holds the (league, season) pairs with current team rows; by
+    default they are read off the league picture, which holds every current
     team row.
     """
-    scopes = views["league_picture"].select(*SCOPE).distinct()
+    if scopes is None:
+        scopes = views["league_picture"].select(*SCOPE).distinct()
     rosters = scopes.select(*SCOPE, F.lit("team_rosters").alias("view"), F.lit(None).cast("string").alias("subject"),
                             F.lit(None).cast("double").alias("value"), F.lit(ROSTER_HEADLINE).alias("headline"))
     stories = story_rows_of(views, players, teams).join(scopes, SCOPE, "left_semi").unionByName(rosters)
@@ -144,7 +157,8 @@ def findings_of(views: dict[str, DataFrame], players: DataFrame, teams: DataFram
 
 def findings_view(t: Tables) -> DataFrame:
     """One headline per view for each scope with current team rows, in view order."""
-    return findings_of(dashboard_views(t), t.players, t.teams)
+    scopes = current_teams(t.team_xgoals).select(*SCOPE).distinct()
+    return findings_of(dashboard_views(t), t.players, t.teams, scopes)
 
 
 def _sentence(c: Column) -> Column:
