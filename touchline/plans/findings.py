@@ -68,14 +68,13 @@ def _player_story(view: DataFrame, name: str, value: str, x1: str | None = None,
 def _named(stories: DataFrame, players: DataFrame) -> DataFrame:
     """Player story rows with the newest name of their player, else the id.
 
-    Story rows are one per view and scope, so the player dimension is first
-    cut to their ids (a broadcast set bounded by the number of scopes) and
-    only those players' rows are reduced to their newest name, once for all
-    player views.
+    The dimension is reduced to one row per id once, alongside the views, and
+    joined to the story rows of all player views together.  The reduction
+    leaves the names partitioned by id, so the join moves only the few story
+    rows (one per view and scope).
     """
-    ids = stories.select(F.col("subject").alias("player_id")).distinct()
-    names = latest_player_names(players.join(F.broadcast(ids), "player_id", "left_semi"))
-    joined = stories.join(names.select(F.col("player_id").alias("subject"), "player_name"), "subject", "left")
+    names = latest_player_names(players).select(F.col("player_id").alias("subject"), "player_name")
+    joined = stories.join(names, "subject", "left")
     return joined.withColumn("name", F.coalesce(F.col("player_name"), F.col("subject"))).drop("player_name")
 
 
