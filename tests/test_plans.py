@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,3 +94,19 @@ def test_event_load_rerun_replaces_instead_of_adding(spark, small_dir, tmp_path)
     assert spark.read.parquet(table).count() == first
     unknown = t.match_events.join(t.matches.select("match_id"), "match_id", "left_anti").count()
     assert spark.read.parquet(quarantine).count() == unknown
+
+
+def test_match_positions_run_across_days_and_restart_per_season(spark):
+    schema = ("match_id BIGINT, competition_id BIGINT, season_id BIGINT, match_date DATE, "
+              "home_team STRUCT<home_team_id: BIGINT, home_team_name: STRING>, "
+              "away_team STRUCT<away_team_id: BIGINT, away_team_name: STRING>, home_score INT, away_score INT, "
+              "competition_stage STRUCT<id: INT, name: STRING>")
+    day = dt.date(2023, 5, 1)
+    rows = [(30, 1, 9, day, (1, "A"), (2, "B"), 1, 0, None),
+            (10, 1, 9, day, (3, "C"), (4, "D"), 2, 2, (1, "Final")),
+            (20, 1, 9, day + dt.timedelta(days=3), (1, "A"), (3, "C"), 0, 1, None),
+            (5, 1, 9, day + dt.timedelta(days=3), (2, "B"), (4, "D"), 0, 0, None),
+            (7, 1, 8, day, (1, "A"), (2, "B"), 3, 1, None)]
+    got = sorted((r["season_id"], r["position"], r["match_id"], r["stage"])
+                 for r in shots.match_listing_view(spark.createDataFrame(rows, schema)).collect())
+    assert got == [(8, 1, 7, ""), (9, 1, 10, "Final"), (9, 2, 30, ""), (9, 3, 5, ""), (9, 4, 20, "")]
