@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tests.workbook_files import workbook_bytes
 from touchline.sinks.files import read_csv, read_json, write_csv, write_json
 from touchline.sinks.history import read_history, retain_newest, snapshot_changes, write_snapshot, write_version
+from touchline.sinks.layout import write_partitions
 from touchline.sources.delimited import read_franchises, read_stadiums
 from touchline.sources.event_feed import read_event_files, read_match_files
 from touchline.sources.stats_api import ENDPOINT_SCHEMAS, read_saved_responses, read_stats_service
@@ -217,3 +218,20 @@ def test_versions_keep_the_newest_dates_and_reruns_replace(spark, tmp_path):
     version = write_version(spark, root, again, days[-1], keep=3)
     assert sorted((r["snapshot_date"], r["v"]) for r in version.collect()) == [
         (days[2], 2.0), (days[3], 3.0), (days[4], 9.0)]
+
+
+def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
+    rows = [("hot", i) for i in range(3000)] + [("cold", i) for i in range(30)]
+    df = spark.createDataFrame(rows, "league STRING, v INT")
+    out = str(tmp_path / "spread")
+    # The rows are few, so adaptive execution would merge every range into one task; large data
+    # is merged only up to the advisory partition size.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        write_partitions(df, out, ["league"])
+    finally:
+        spark.conf.unset(key)
+    assert len(glob.glob(out + "/league=hot/*.parquet")) > 1
+    assert len(glob.glob(out + "/league=cold/*.parquet")) >= 1
+    assert spark.read.parquet(out).count() == len(rows)
