@@ -19,14 +19,15 @@ Everything is evaluated where the text is; only word counts are shuffled.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Words are runs of digits, letters a-z (after lower-casing A-Z) and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_IN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
+_ANY_CASE = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 
 
 @dataclass(frozen=True)
@@ -65,14 +66,15 @@ def _lower(text: str | Column) -> Column:
 
 def _whole_words(words: list[str]) -> str:
     """Pattern for any of the words, standing alone, in either case of A-Z."""
-    return f"(?i)(?<!{_IN_WORD})(?:{'|'.join(words)})(?!{_IN_WORD})"
+    return f"(?i)(?<!{_ANY_CASE})(?:{'|'.join(words)})(?!{_ANY_CASE})"
 
 
 def word_order(docs: DataFrame, words: set[str], text_col: str = "text") -> dict[str, int]:
-    """Rank of each word by how many documents hold it, rarest first."""
-    found = F.array_distinct(F.transform(F.regexp_extract_all(text_col, F.lit(_whole_words(sorted(words))), F.lit(0)), _lower))
-    counts = {r.word: r["count"] for r in docs.select(F.explode(found).alias("word")).groupBy("word").count().collect()}
-    return {w: i for i, w in enumerate(sorted(words, key=lambda w: (counts.get(w, 0), w)))}
+    """Rank of each word by how many documents hold it, alone or within a longer word, rarest first."""
+    ordered = sorted(words)
+    lowered = docs.select(F.lower(text_col).alias("text"))
+    counts = lowered.agg(*[F.count_if(F.col("text").contains(w)).alias(f"n{i}") for i, w in enumerate(ordered)]).first()
+    return {w: rank for rank, (_, w) in enumerate(sorted(zip(counts, ordered)))}
 
 
 def _strings(values: list[str]) -> Column:
@@ -116,10 +118,11 @@ def scan_licenses(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, stat
     half = max(len(t.words) for t in templates)
     names = [F.col(f"_row.`{c}`") for c in docs.columns if c != "licenses"]
     text = F.coalesce(text_col, F.lit(""))
-    wanted = text.rlike(_whole_words(sorted(rarest)))
+    lowered = F.lower(text)
+    wanted = reduce(or_, [lowered.contains(w) for w in sorted(rarest)]) & text.rlike(_whole_words(sorted(rarest)))
     none = F.array().cast("array<string>")
     rows = docs.select(
-        F.struct("*").alias("_row"), F.regexp_count(text, F.lit(_ANY_CASE_WORD)).cast("long").alias("n_words"),
+        F.struct("*").alias("_row"), F.regexp_count(text, F.lit(_ANY_CASE + "+")).cast("long").alias("n_words"),
         F.when(wanted, F.regexp_extract_all(_lower(text), F.lit(WORD), F.lit(0))).otherwise(none).alias("words"))
     # Numbers of the half blocks with a rare word; a block is two halves, so each belongs to two blocks.
     halves = F.array_distinct(F.flatten(F.filter(F.transform(

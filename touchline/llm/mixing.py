@@ -23,7 +23,7 @@ SHARE = 1.5  # of all words, in the mix
 WEIGHTS = (3, 1, 2)
 PATTERN_LIMIT = 50_000  # rows of the pattern table that the flow is solved on
 FILLERS = 3  # documents that close the gap between whole documents and a target
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"\S+"  # anything but ASCII white space
 
 Pattern = tuple[str | None, ...]
 
