@@ -4,6 +4,7 @@ import random
 import re
 
 from touchline.llm.components import connected_components
+from touchline.llm import ngram_join
 from touchline.llm.ngram_join import near_duplicate_groups
 
 
@@ -51,7 +52,9 @@ def made_up_texts(seed):
     return list(enumerate(texts, 10))
 
 
-def test_groups_equal_brute_force(spark):
+def test_groups_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 20)
+    monkeypatch.setattr(ngram_join, "COMMON_AT_ONCE", 500)
     for seed in (1, 2):
         rows = made_up_texts(seed)
         docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, node string")

@@ -8,6 +8,7 @@ the driver or in one task.  Lineage is cut in the session's checkpoint folder.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,18 @@ def _links(df: DataFrame, high: str, low: str) -> DataFrame:
     return df.select(F.col(high).alias("node"), F.col(low).alias("other")).where("node != other").distinct()
 
 
+def forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Component numbers of the rows and columns of a link matrix whose rows and columns all have links."""
+    columns = np.arange(linked.shape[1])
+    none = linked.shape[1]
+    while True:
+        rows = np.where(linked, columns[None], none).min(1)
+        lower = np.minimum(columns, np.where(linked, rows[:, None], none).min(0))
+        if (lower == columns).all():
+            return rows, columns
+        columns = lower
+
+
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Rows (node, root) for every node in a link; root is the smallest node reachable.
 

@@ -11,13 +11,14 @@ Two texts link when their shingle sets have a Jaccard similarity of at least
    extended by g more shingles share at least g + 1 of them.  With frequent
    shingles dealt into g classes, two shared ones fall into one class, so
    *pairs* of frequent shingles of one class are the index keys.
-3. Texts that meet under a key are verified with exact set sizes.
+3. Texts that meet under a key, directly or through others, are verified: their
+   common shingles are counted exactly, block against block.
 
 Shingles held by one text only never leave the counting step: they fill the
 prefixes of ordinary texts, which therefore need no index entries at all.
-Texts with equal sets are one node throughout, and within a key texts are
-compared with the key's first text before any others, so a group of thousands
-of near copies costs a link each and not a pair for every two.
+Texts with equal sets are one node throughout.  The comparison returns a forest
+of the links it finds, so a group of thousands of near copies costs a link each
+and not a pair for every two.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.components import connected_components, smallest_ids
+from touchline.llm.components import connected_components, forest, smallest_ids
 from touchline.llm.shingles import WORDS, shingle_hashes
 from touchline.llm.tables import saved
 
@@ -38,6 +39,8 @@ PERCENT = 75
 RARE = 16  # a shingle held by at most so many texts is an index key by itself
 BUCKET_TOKENS = 3_000_000  # shingles counted by one task at a time
 CHUNK_TOKENS = 4_000_000  # shingles a task gathers before it sends them on
+BLOCK_SETS = 1_000  # texts compared with as many others in one task
+COMMON_AT_ONCE = 4_000_000  # common shingles counted at a time
 _LOW = np.uint64((1 << 40) - 1)
 
 
@@ -234,25 +237,61 @@ def _profiles(percent: int):
     return run
 
 
-def _verified(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    side = profiles.select("node", "n_shingles", "tokens")
-    both = (pairs.join(side.toDF("a", "size_a", "tokens_a"), "a")
-            .join(side.toDF("b", "size_b", "tokens_b"), "b")
-            .withColumn("common", F.size(F.array_intersect("tokens_a", "tokens_b"))))
-    return both.where(100 * F.col("common") >= percent * (F.col("size_a") + F.col("size_b") - F.col("common"))
-                      ).select("a", "b")
-
-
-def _similar_sizes(a: str, b: str, percent: int):
-    return (100 * F.least(a, b) >= percent * F.greatest(a, b))
+def _overlaps(tokens: np.ndarray, owner: np.ndarray, rows: int, against: np.ndarray, holder: np.ndarray,
+              columns: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(first row, matrix of common shingles) for some sets after another, against a sorted index of others."""
+    first = np.searchsorted(against, tokens)
+    found = np.searchsorted(against, tokens, "right") - first
+    work = np.cumsum(np.bincount(owner, found, rows))
+    start = 0
+    while start < rows:
+        done = work[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(work, done + COMMON_AT_ONCE)))
+        own = slice(*np.searchsorted(owner, (start, end)))
+        n = found[own]
+        places = np.repeat(first[own] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        cells = np.repeat(owner[own] - start, n) * columns + holder[places]
+        yield start, np.bincount(cells, minlength=(end - start) * columns).reshape(-1, columns)
+        start = end
+
+
+def _compared(percent: int):
+    """Two blocks of texts -> a forest of the links between them, as rows (a, b)."""
+    def run(table: pa.Table) -> pa.Table:
+        nodes, sizes = table.column("node").to_numpy(), table.column("n_shingles").to_numpy()
+        lists = table.column("tokens").combine_chunks()
+        tokens, lengths = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
+        side = table.column("side").to_numpy()
+        left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+        own = np.repeat(np.arange(len(nodes)), lengths)
+        number = np.full(len(nodes), -1)
+        number[right] = np.arange(len(right))
+        indexed = number[own] >= 0
+        order = np.argsort(tokens[indexed], kind="stable")
+        against, holder = tokens[indexed][order], number[own[indexed]][order]
+        number[:] = -1
+        number[left] = np.arange(len(left))
+        asking = number[own] >= 0
+        out = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        for start, common in _overlaps(tokens[asking], number[own[asking]], len(left), against, holder, len(right)):
+            rows = left[start:start + len(common)]
+            linked = 100 * common >= percent * (sizes[rows][:, None] + sizes[right][None] - common)
+            linked &= nodes[rows][:, None] != nodes[right][None]
+            some, others = linked.any(1), linked.any(0)
+            if some.any():
+                row_of, column_of = forest(linked[np.ix_(some, others)])
+                met = nodes[right[others]]
+                out += [(nodes[rows[some]], met[row_of]), (met, met[column_of])]
+        a, b = (np.concatenate(c) for c in zip(*out))
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return run
 
 
 def linked_sets(texts: DataFrame, total: int, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Links (a, b) between set keys of ``texts`` (one text column) that connect all similar sets.
 
-    Every two similar sets are connected by returned links; links inside an
-    already connected group are not all listed.
+    Every two similar sets are connected by the links; those inside a group that
+    is connected already are not all listed.
     """
     buckets = max(8, -(-total // BUCKET_TOKENS))
     shared = (texts.mapInArrow(_dealt(words, buckets), _PACKED).groupBy("bucket")
@@ -260,23 +299,23 @@ def linked_sets(texts: DataFrame, total: int, words: int = WORDS, percent: int =
                                               "tokens binary, held_by binary"))
     profiles = saved(shared.groupBy("part").applyInArrow(
         _profiles(percent), "node long, n_shingles long, tokens array<long>, keys array<long>"), "shingle-profiles")
-    entries = profiles.select(F.explode("keys").alias("key"), "node", "n_shingles")
-    firsts = entries.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
-    stars = (entries.join(firsts, "key").where("node != a").select("a", F.col("node").alias("b")).distinct())
-    links = saved(_verified(stars, profiles, percent), "shingle-links")
-    # What a key's first text didn't connect is compared across the groups found so far.
-    groups = saved(connected_components(links, "a", "b"), "shingle-groups")
-    placed = (entries.join(groups, "node", "left")
-              .select("key", "node", "n_shingles", F.coalesce("root", "node").alias("root")))
-    mixed = (placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                       F.min("node").alias("first")).where("low < high").select("key", "first"))
-    open_keys = saved(placed.join(mixed, "key").where("node != first").drop("first"), "shingle-open-keys")
-    left = open_keys.toDF("key", "a", "size_a", "root_a")
-    right = open_keys.toDF("key", "b", "size_b", "root_b")
-    rest = (left.join(right, "key").where((F.col("root_a") < F.col("root_b"))
-                                          & _similar_sizes("size_a", "size_b", percent))
-            .select("a", "b").distinct())
-    return links.unionByName(_verified(rest, profiles, percent))
+    # Texts that share an index key, directly or through others, are compared with each other.
+    entries = profiles.select(F.explode("keys").alias("key"), "node")
+    firsts = entries.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
+    met = entries.join(firsts, "key").where("node != first").select("node", "first").distinct()
+    meetings = saved(connected_components(met, "node", "first"), "shingle-meetings")
+    sizes = meetings.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    bundles = max(1, meetings.count() // BLOCK_SETS)
+    small = F.col("blocks") == 1
+    placed = meetings.join(sizes, "root").select(
+        "node", "blocks", F.when(small, F.pmod(F.xxhash64("root"), F.lit(bundles))).otherwise(F.col("root")).alias("place"),
+        F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
+    # Each two blocks of a large group meet in one task; side tells first (-1), second (1) or both (0).
+    blocks = (profiles.select("node", "n_shingles", "tokens").join(placed, "node")
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("node", "n_shingles", "tokens", "place", "blocks", F.least("block", "other").alias("low"),
+                      F.greatest("block", "other").alias("high"), F.signum(F.col("block") - F.col("other")).cast("int").alias("side")))
+    return blocks.groupBy("place", "blocks", "low", "high").applyInArrow(_compared(percent), "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
@@ -293,7 +332,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     described = saved(docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
         _described(words), "id long, n_shingles long, node long"), "shingle-sets")
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
-    links = linked_sets(docs.select(text_col), total, words, percent)
+    links = saved(linked_sets(docs.select(text_col), total, words, percent), "shingle-links")
     named = smallest_ids(described, links, "a", "b")
     return (described.join(named, "node", "left")
             .select(F.col("id").alias(id_col), "n_shingles",

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.components import smallest_ids
+from touchline.llm.components import forest, smallest_ids
 from touchline.llm.tables import saved
 
 THRESHOLD = 0.93
@@ -122,18 +122,6 @@ def _filed(models: dict[int, VectorIndex], reach: float):
     return run
 
 
-def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Component numbers of the rows and columns of a link matrix whose rows and columns all have links."""
-    columns = np.arange(linked.shape[1])
-    none = linked.shape[1]
-    while True:
-        rows = np.where(linked, columns[None], none).min(1)
-        lower = np.minimum(columns, np.where(linked, rows[:, None], none).min(0))
-        if (lower == columns).all():
-            return rows, columns
-        columns = lower
-
-
 def _compared(models: dict[int, VectorIndex], threshold: float, reach: float):
     """One block of a list's entries against one block of queries: link counts and a forest of the links."""
     def run(rows: pa.Table) -> pa.Table:
@@ -158,7 +146,7 @@ def _compared(models: dict[int, VectorIndex], threshold: float, reach: float):
                 continue
             linked = linked[np.ix_(keep_q, keep_e)]
             q, e = queries[some_q[keep_q]], entries[some_e[keep_e]]
-            row_of, column_of = _forest(linked)
+            row_of, column_of = forest(linked)
             out.append((nodes[q], linked @ copies[e], nodes[e][row_of]))
             out.append((nodes[e], np.zeros(len(e), np.int64), nodes[e][column_of]))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.empty(0, np.int64)] * 3
