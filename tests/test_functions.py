@@ -114,9 +114,8 @@ def test_expressions_stay_in_the_jvm(spark):
 
 
 def test_rates_reproduce_worked_examples(spark):
-    # Minutes, xG and xA with their rounded per-96 rates, worked by hand.
-    rows = [(1691, 5.903, 5.648, 0.3351, 0.3206), (1636, 8.163, 3.200, 0.4790, 0.1878),
-            (1241, 8.409, 2.306, 0.6505, 0.1784)]
+    # Made-up totals; a rate is total * 96 / minutes, e.g. 7.5 * 96 / 960 = 0.75.
+    rows = [(960, 7.5, 2.0, 0.75, 0.2), (480, 1.25, 0.5, 0.25, 0.1), (1440, 10.0, 0.1, 0.6667, 0.0067)]
     df = spark.createDataFrame(rows, "m BIGINT, xg DOUBLE, xa DOUBLE, xg96 DOUBLE, xa96 DOUBLE")
     got = df.select(round_half_even(per96("xg", "m"), 4).alias("a"), round_half_even(per96("xa", "m"), 4).alias("b"),
                     "xg96", "xa96").collect()

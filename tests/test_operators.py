@@ -188,3 +188,23 @@ def test_as_of_snapshots_equal_brute_force(spark):
     got = sorted(tuple(r) for r in as_of_snapshots(df, ["team_id"]).select(
         "snapshot_date", "team_id", "v", "fetched_at").collect())
     assert got == _brute_force_snapshots(rows)
+
+
+def test_a_null_club_leads_only_alone(spark):
+    from touchline.plans.history import team_scoring_by_season_view
+    rows = [(2016, None, 9), (2016, "Alpha", 3), (2017, None, 2)]
+    players = spark.createDataFrame(rows, "season INT, squad STRING, gls INT")
+    aliases = spark.createDataFrame([], "alias STRING, team_id STRING, display_name STRING")
+    got = {(r.season, r.club): r.is_leader for r in team_scoring_by_season_view(players, aliases).collect()}
+    assert got == {(2016, None): False, (2016, "Alpha"): True, (2017, None): True}
+
+
+def test_an_ambiguous_season_name_is_an_error(spark):
+    import pytest
+
+    from touchline.sources.event_feed import resolve_season
+    catalogue = spark.createDataFrame([(1, 10, "Cup", "2023", "X", None), (1, 11, "Cup", "2023", "X", None)],
+                                      "competition_id LONG, season_id LONG, competition_name STRING, season_name STRING, "
+                                      "country_name STRING, match_updated TIMESTAMP")
+    with pytest.raises(ValueError, match="several ids"):
+        resolve_season(catalogue, "Cup", "2023")

@@ -13,7 +13,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.workbook_files import workbook_bytes
+from touchline.sinks.workbooks import workbook_bytes
 from touchline.sinks.files import read_csv, read_json, write_csv, write_json
 from touchline.sinks.history import read_history, retain_newest, snapshot_changes, write_snapshot, write_version
 from touchline.sinks.layout import write_partitions

@@ -5,14 +5,13 @@ for the tests."""
 from __future__ import annotations
 
 import datetime as dt
-import glob
-import os
 
 from pyspark.sql import functions as F
 
 from touchline.operators.current import latest_rows
+from touchline.sinks.versions import current_parts, read_parts, replace_parts
 from touchline.streaming.dimension import read_players_table, upsert_players
-from touchline.streaming.refresh import read_totals, refresh_player_totals
+from touchline.streaming.refresh import read_result, read_totals, refresh_player_totals
 from touchline.streaming.schemas import MATCH_EVENT_ROW, PLAYER_ROW, PLAYER_XG_ROW
 from touchline.streaming.shots import ingest_available_shots, read_shot_table, shot_rows
 
@@ -65,10 +64,6 @@ def _fetch(player, league, season, minutes, goals, days):
     return (player, "t1", league, season, minutes, 1.0, 0.5, goals, None, T0 + dt.timedelta(days=days))
 
 
-def _files(folder):
-    return sorted((p, os.path.getmtime(p)) for p in glob.glob(f"{folder}/**/*.parquet", recursive=True))
-
-
 def test_refresh_keeps_current_totals_and_rewrites_touched_scopes_only(spark, tmp_path):
     root = str(tmp_path)
     landing, totals, ck = f"{root}/landing", f"{root}/totals", f"{root}/ck"
@@ -78,15 +73,41 @@ def test_refresh_keeps_current_totals_and_rewrites_touched_scopes_only(spark, tm
              _fetch("p3", "L2", 2026, 800, 2, 1)]
     _land(spark, first, PLAYER_XG_ROW, landing)
     refresh_player_totals(spark, landing, totals, ck, results, history, day)
-    untouched = _files(f"{results}/player_finishing/league=L1")
-    assert untouched
+    untouched = current_parts(spark, f"{results}/player_finishing")[1]["L1|2026"]
     second = [_fetch("p3", "L2", 2026, 900, 3, 8), _fetch("p3", "L2", 2026, 100, 0, 0)]
     _land(spark, second, PLAYER_XG_ROW, landing)
     refresh_player_totals(spark, landing, totals, ck, results, history, day)
-    assert _files(f"{results}/player_finishing/league=L1") == untouched
+    assert current_parts(spark, f"{results}/player_finishing")[1]["L1|2026"] == untouched
     got = sorted(tuple(r) for r in read_totals(spark, totals).collect())
     everything = spark.createDataFrame(first + second, PLAYER_XG_ROW)
     batch = latest_rows(everything, ["player_id", "season"]).select(*read_totals(spark, totals).columns)
     assert got == sorted(tuple(r) for r in batch.collect())
-    l2 = spark.read.parquet(f"{results}/player_finishing").filter(F.col("league") == "L2").collect()
+    l2 = read_result(spark, results, "player_finishing").filter(F.col("league") == "L2").collect()
     assert [(r["player_id"], r["minutes"]) for r in l2] == [("p3", 900)]
+
+
+def test_refresh_follows_players_to_another_league_and_empties_results(spark, tmp_path):
+    root = str(tmp_path)
+    landing, places = f"{root}/landing", [f"{root}/{x}" for x in ("totals", "ck", "results", "history")]
+    day = dt.date(2026, 3, 20)
+    shots = lambda league, n, days: ("p1", "t1", league, 2026, 900, 1.0, 0.5, 1, n, T0 + dt.timedelta(days=days))
+    _land(spark, [shots("L1", 12, 1)], PLAYER_XG_ROW, landing)
+    refresh_player_totals(spark, landing, *places, day)
+    assert [r.league for r in read_result(spark, places[2], "shot_quality").collect()] == ["L1"]
+    _land(spark, [shots("L2", 12, 2)], PLAYER_XG_ROW, landing)
+    refresh_player_totals(spark, landing, *places, day)
+    assert [(r.player_id, r.league) for r in read_totals(spark, places[0]).collect()] == [("p1", "L2")]
+    assert [r.league for r in read_result(spark, places[2], "shot_quality").collect()] == ["L2"]
+    # Corrected below the view's ten shots, the player leaves it.
+    _land(spark, [shots("L2", 5, 3)], PLAYER_XG_ROW, landing)
+    refresh_player_totals(spark, landing, *places, day)
+    assert read_result(spark, places[2], "shot_quality").count() == 0
+
+
+def test_rows_written_but_not_recorded_change_nothing(spark, tmp_path):
+    table, schema = str(tmp_path / "t"), "v INT, part STRING"
+    replace_parts(spark.createDataFrame([(1, "a"), (2, "b")], schema), table, {"a", "b"})
+    spark.createDataFrame([(9, "a")], schema).write.partitionBy("part").parquet(f"{table}/rows/2-stopped")
+    assert sorted(r.v for r in read_parts(spark, table, schema).collect()) == [1, 2]
+    replace_parts(spark.createDataFrame([(3, "b")], schema), table, {"a", "b"})
+    assert [r.v for r in read_parts(spark, table, schema).collect()] == [3]

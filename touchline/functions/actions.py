@@ -44,7 +44,7 @@ def distinct_action_total(data: Column | str, field: str = "goals_added_above_av
     """
     kept = _last_of_each_type(as_col(data))
     total = F.aggregate(kept, F.lit(0.0), lambda acc, e: acc + F.coalesce(e[field], F.lit(0.0)))
-    return F.coalesce(total, F.lit(0.0)), F.coalesce(F.size(kept), F.lit(0)).cast("int")
+    return F.coalesce(total, F.lit(0.0)), F.when(kept.isNull(), 0).otherwise(F.size(kept)).cast("int")
 
 
 def entry_sum(data: Column | str, field: str) -> Column:

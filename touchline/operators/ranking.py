@@ -15,6 +15,8 @@ partial per-partition limit before the shuffle (``WindowGroupLimit``).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,8 +76,11 @@ def flag_highlight(view: DataFrame, score: str | Column, key: str = "player_id",
         # A single scope over the whole view: join on a constant key.
         view = view.withColumn("_all", F.lit(0))
         scope = ["_all"]
-    winners = pick_winners(view, score, key, scope, mode).select(*scope, F.col(key).alias("_win"))
-    joined = view.join(F.broadcast(winners), scope, "left")
+    winners = pick_winners(view, score, key, scope, mode).select(
+        *[F.col(c).alias(f"_scope{i}") for i, c in enumerate(scope)], F.col(key).alias("_win"))
+    # Null-safe equality adds no filter to one side alone, so both read the same shuffle.
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_scope{i}")) for i, c in enumerate(scope)])
+    joined = view.join(F.broadcast(winners), same, "left").drop(*[f"_scope{i}" for i in range(len(scope))])
     flagged = joined.withColumn(out, F.coalesce(F.col(key) == F.col("_win"), F.lit(False))).drop("_win")
     if annotation is not None:
         text = F.lit(annotation) if isinstance(annotation, str) else annotation

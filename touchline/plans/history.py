@@ -59,15 +59,19 @@ def _leader_order():
     return F.struct((-F.col("goals")).alias("g"), F.col("club").isNull().alias("n"), F.col("club").alias("c"))
 
 
-def season_leaders(club_goals: DataFrame) -> DataFrame:
-    """The leading club of each season: (season, leader_team, leader_goals)."""
-    best = club_goals.groupBy("season").agg(F.min_by(F.struct("club", "goals"), _leader_order()).alias("w"))
+def season_leaders(club_goals: DataFrame, known_first: bool = False) -> DataFrame:
+    """The leading club of each season: (season, leader_team, leader_goals).
+
+    With ``known_first``, rows without a club lead only a season without any club.
+    """
+    order = F.struct(F.col("club").isNull(), _leader_order()) if known_first else _leader_order()
+    best = club_goals.groupBy("season").agg(F.min_by(F.struct("club", "goals"), order).alias("w"))
     return best.select("season", F.col("w.club").alias("leader_team"), F.col("w.goals").alias("leader_goals"))
 
 
 def team_scoring_by_season_view(field_players: DataFrame, aliases: DataFrame) -> DataFrame:
     club_goals = club_season_goals(field_players, aliases)
-    leaders = season_leaders(club_goals)
+    leaders = season_leaders(club_goals, known_first=True)
     # One row per season: bounded by the number of seasons.
     joined = club_goals.join(F.broadcast(leaders), "season", "left")
     is_leader = F.coalesce(F.col("club").eqNullSafe(F.col("leader_team")), F.lit(False))

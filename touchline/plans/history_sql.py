@@ -27,7 +27,9 @@ LEADERS = """
 lead AS (SELECT season, arg_min(club, (-goals, club IS NULL, club)) AS leader_team,
                 arg_min(goals, (-goals, club IS NULL, club)) AS leader_goals FROM cg GROUP BY ALL)"""
 
-TEAM_SCORING_BY_SEASON = f"""WITH {CLUBS.strip()}, {LEADERS.strip()}
+KNOWN_LEADERS = LEADERS.replace("(-goals, club IS NULL, club)", "(club IS NULL, -goals, club)")
+
+TEAM_SCORING_BY_SEASON = f"""WITH {CLUBS.strip()}, {KNOWN_LEADERS.strip()}
 SELECT cg.season, club, goals, coalesce(club IS NOT DISTINCT FROM leader_team, false) AS is_leader
 FROM cg JOIN lead USING (season)"""
 

@@ -10,6 +10,7 @@ they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from touchline.sinks.history import (
     write_version,
 )
 from touchline.sinks.layout import write_partitions
+from touchline.sinks.versions import read_if_stored
 from touchline.storage import run_folder
 from touchline.tables import Tables
 
@@ -124,10 +126,10 @@ def validate_stats_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_event_load_job(events: DataFrame, matches: DataFrame, table_path: str, quarantine_path: str) -> str:
     """Write the clean event table partitioned by competition and season, and
-    the unknown-match rows to the quarantine.  A rerun replaces the
-    partitions it writes, so it never duplicates."""
+    the unknown-match rows to the quarantine.  A full load: a rerun
+    replaces the whole table, also where matches have moved to another season."""
     clean = S.clean_events_view(events, matches)
-    write_partitions(clean, table_path, ["competition_id", "season_id"])
+    write_partitions(clean, table_path, ["competition_id", "season_id"], dynamic=False)
     S.unknown_match_events(events, matches).write.mode("overwrite").parquet(quarantine_path)
     return table_path
 
@@ -218,26 +220,37 @@ def season_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return read_json(spark, f"{out}/findings", FINDINGS_SCHEMA).select(*FINDINGS_COLUMNS)
 
 
+def dashboard_rows(t: Tables) -> DataFrame:
+    """Every row of every dashboard view and of the findings, as (league, season, view, row)."""
+    parts = {**FI.dashboard_views(t), "findings": FI.findings_view(t)}
+    rows = [df.select("league", "season", F.lit(name).alias("view"),
+                      F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row")) for name, df in parts.items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def weekly_publish_job(t: Tables, root: str, snapshot_date: dt.date, keep: int = 12) -> DataFrame:
-    """Rebuild the findings, store them as the dated snapshot in a new
-    version of the history at ``<root>/findings`` holding the newest
-    ``keep`` dates, and publish them below ``<root>/published`` only when
-    they differ from the previous snapshot.  Returns one status row."""
+    """Rebuild all results, store them as the dated snapshot, and publish them if they changed.
+
+    The history at ``<root>/results`` holds the newest ``keep`` dates.  The
+    rows are compared with those published last, whatever their date, so a
+    correction on the same day is published and an unchanged week is not.
+    Each publication is a new numbered folder below ``<root>/published``; the
+    highest number is the current one.  Returns one status row.
+    """
     spark = t.spark
-    dated = FI.findings_view(t).withColumn("snapshot_date", F.lit(snapshot_date))
-    version = write_version(spark, f"{root}/findings", dated, snapshot_date, keep)
-    changes = changes_between(version, FINDINGS_COLUMNS)
-    counts = changes.groupBy().agg(
-        F.sum(F.when(F.col("change") == "added", 1).otherwise(0)).alias("added"),
-        F.sum(F.when(F.col("change") == "removed", 1).otherwise(0)).alias("removed")).first()
-    added, removed = int(counts["added"] or 0), int(counts["removed"] or 0)
-    publish = (added + removed) > 0
-    if publish:
-        today = version.filter(F.col("snapshot_date") == F.lit(snapshot_date)).select(*FINDINGS_COLUMNS)
-        write_json(today, f"{root}/published/{snapshot_date.isoformat()}", ["league"])
-    return spark.createDataFrame(
-        [(snapshot_date, added, removed, publish)],
-        "snapshot_date DATE, added BIGINT, removed BIGINT, published BOOLEAN")
+    columns = ["league", "season", "view", "row"]
+    dated = dashboard_rows(t).withColumn("snapshot_date", F.lit(snapshot_date))
+    version = write_version(spark, f"{root}/results", dated, snapshot_date, keep)
+    today = version.filter(F.col("snapshot_date") == F.lit(snapshot_date)).select(*columns)
+    published = read_if_stored(spark, f"{root}/published")
+    number = 0 if published is None else published.agg(F.max("number")).first()[0]
+    last = today.limit(0) if published is None else published.filter(F.col("number") == F.lit(number)).select(*columns)
+    added, removed = today.exceptAll(last).count(), last.exceptAll(today).count()
+    if added or removed:
+        today.withColumn("number", F.lit(number + 1)).write.mode("append").partitionBy("number", "view").parquet(
+            f"{root}/published")
+    return spark.createDataFrame([(snapshot_date, added, removed, bool(added or removed))],
+                                 "snapshot_date DATE, added BIGINT, removed BIGINT, published BOOLEAN")
 
 
 def weekly_publish(spark: SparkSession, folder: str, snapshot_date: dt.date | None = None,

@@ -16,11 +16,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.sinks.layout import write_partitions
+from touchline.sinks.versions import read_if_stored
 from touchline.storage import shared_root
 
 SNAPSHOT_PARTITIONS = ("snapshot_date", "league", "season")
@@ -113,16 +113,9 @@ def as_of_snapshots(rows: DataFrame, keys: Sequence[str], ts: str = "fetched_at"
 VERSION = "as_of"
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def previous_version(spark: SparkSession, root: str, before: dt.date) -> DataFrame | None:
     """The newest stored version of the history at ``root`` older than ``before``."""
-    stored = _stored(spark, root)
+    stored = read_if_stored(spark, root)
     if stored is None:
         return None
     older = stored.filter(F.col(VERSION) < F.lit(before))

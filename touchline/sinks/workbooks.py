@@ -1,8 +1,8 @@
-"""A minimal workbook writer for building spreadsheet inputs in tests.
+"""Rows as a spreadsheet workbook.
 
 Text cells alternate between shared strings and inline strings; integers
-are numeric cells; None leaves the cell out.  A second sheet holds unrelated
-content, which readers of the first sheet must ignore.
+are numeric cells; None leaves the cell out.  A second sheet holds a note,
+which readers of the first sheet ignore.
 """
 
 from __future__ import annotations

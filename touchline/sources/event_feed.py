@@ -43,7 +43,7 @@ def competition_seasons(competitions: DataFrame, competition_name: str = DEFAULT
 
 
 def resolve_season(competitions: DataFrame, competition_name: str, season_name: str) -> tuple[int, int]:
-    """(competition_id, season_id) of a season name; an unknown name raises ValueError.
+    """(competition_id, season_id) of a season name; an unknown or ambiguous name raises ValueError.
 
     Only the catalogue's matching rows reach the driver (at most a handful).
     """
@@ -52,6 +52,9 @@ def resolve_season(competitions: DataFrame, competition_name: str, season_name:
             .select("competition_id", "season_id").distinct().limit(2).collect())
     if not hits:
         raise ValueError(f"season {season_name!r} is not listed for competition {competition_name!r}")
+    if len(hits) > 1:
+        raise ValueError(f"season {season_name!r} of {competition_name!r} has several ids: "
+                         f"{sorted((h.competition_id, h.season_id) for h in hits)}")
     return int(hits[0]["competition_id"]), int(hits[0]["season_id"])
 
 

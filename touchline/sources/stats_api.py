@@ -100,10 +100,10 @@ if DataSource is not None:
             for f in filters:
                 col = ".".join(f.attribute)
                 if isinstance(f, EqualTo) and col == "season":
-                    self.seasons = [s for s in self.seasons if s == int(f.value)] or [int(f.value)]
+                    self.seasons = [s for s in self.seasons if s == int(f.value)]
                 elif isinstance(f, In) and col == "season":
                     wanted = {int(v) for v in f.value}
-                    self.seasons = [s for s in self.seasons if s in wanted] or sorted(wanted)
+                    self.seasons = [s for s in self.seasons if s in wanted]
                 elif isinstance(f, GreaterThanOrEqual) and col == self.minutes_field:
                     self.minimum_minutes = max(self.minimum_minutes, int(f.value))
                     # The service applies the floor; Spark keeps the filter too.

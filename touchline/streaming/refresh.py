@@ -1,25 +1,25 @@
 """Current season totals from streamed player xG fetches, and the refresh of
 the results of the leagues and seasons each batch touched.
 
-The totals table is partitioned by (league, season), the scopes of every
-result, so a batch rewrites only its scopes' partitions, then recomputes
-the player views for those scopes alone (the scope list becomes a partition
-filter) and rewrites their results and that date's snapshot.
+The totals are stored by player and season.  A batch touches the scopes
+(league and season) of its rows and of the rows they replace, so a player who
+changed league leaves the old scope's results too.  The player views are
+recomputed for those scopes alone and take the place of their former results
+and of that date's snapshot, also where a scope has no rows left.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.plans import players as P
-from touchline.sinks.history import write_snapshot
+from touchline.sinks.versions import PART, read_parts, replace_parts
 from touchline.streaming.schemas import PLAYER_XG_ROW
 from touchline.streaming.upsert import run_until_caught_up, start_upsert
 
-SCOPE = ["league", "season"]
 TOTALS_COLUMNS = ["player_id", "season", "league", "team_id", "minutes", "xgoals", "xassists", "goals", "shots",
                   "fetched_at"]
 
@@ -33,20 +33,29 @@ def refreshed_views(current: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _scope(*before) -> Column:
+    return F.concat_ws("|", *before, F.coalesce("league", F.lit("")), F.coalesce(F.col("season").cast("string"), F.lit("")))
+
+
 def refresh_scopes(spark: SparkSession, totals: str, results: str, history: str, touched: DataFrame,
                    snapshot_date: dt.date) -> None:
-    """Recompute and rewrite the results and snapshot of the touched scopes."""
-    scopes = [(r["league"], r["season"]) for r in touched.collect()]
-    if not scopes:
+    """Recompute the results and snapshot of the touched scopes, given as rows (league, season)."""
+    scopes = touched.select("league", "season").distinct().withColumn(PART, _scope()).checkpoint()
+    parts = {r.part for r in scopes.collect()}
+    if not parts:
         return
-    cond = None
-    for league, season in scopes:
-        c = (F.col("league") == F.lit(league)) & (F.col("season") == F.lit(season))
-        cond = c if cond is None else cond | c
-    current = spark.read.parquet(totals).filter(cond).select(*TOTALS_COLUMNS)
-    for name, view in refreshed_views(current).items():
-        write_snapshot(view, f"{results}/{name}", SCOPE)
-        write_snapshot(view.withColumn("snapshot_date", F.lit(snapshot_date)), f"{history}/{name}")
+    current = read_totals(spark, totals).withColumn(PART, _scope()).join(F.broadcast(scopes.select(PART)), PART, "left_semi")
+    day = snapshot_date.isoformat()
+    for name, view in refreshed_views(current.drop(PART)).items():
+        replace_parts(view.withColumn(PART, _scope()), f"{results}/{name}", parts)
+        dated = view.withColumn("snapshot_date", F.lit(snapshot_date)).withColumn(PART, _scope(F.lit(day)))
+        replace_parts(dated, f"{history}/{name}", {f"{day}|{p}" for p in parts})
+
+
+def read_result(spark: SparkSession, results: str, name: str) -> DataFrame:
+    """The current rows of one refreshed result."""
+    schema = refreshed_views(spark.createDataFrame([], PLAYER_XG_ROW))[name].withColumn(PART, F.lit("")).schema
+    return read_parts(spark, f"{results}/{name}", schema).drop(PART)
 
 
 def refresh_player_totals(spark: SparkSession, landing: str, totals: str, checkpoint: str, results: str,
@@ -55,13 +64,14 @@ def refresh_player_totals(spark: SparkSession, landing: str, totals: str, checkp
     """Merge every landed fetch file into the totals and refresh touched scopes."""
     day = snapshot_date or dt.datetime.now(dt.timezone.utc).date()
 
-    def after(batch: DataFrame, touched: DataFrame, batch_id: int) -> None:
+    def after(batch: DataFrame, before: DataFrame, batch_id: int) -> None:
+        touched = batch.select("league", "season").unionByName(before.select("league", "season"))
         refresh_scopes(spark, totals, results, history, touched, day)
 
     q = start_upsert(spark, landing, PLAYER_XG_ROW, totals, checkpoint, ["player_id", "season"], "fetched_at",
-                     SCOPE, after_merge=after, max_files_per_trigger=max_files_per_trigger)
+                     after_merge=after, max_files_per_trigger=max_files_per_trigger)
     run_until_caught_up(q)
 
 
 def read_totals(spark: SparkSession, totals: str) -> DataFrame:
-    return spark.read.parquet(totals).select(*TOTALS_COLUMNS)
+    return read_parts(spark, totals, f"{PLAYER_XG_ROW}, part STRING").select(*TOTALS_COLUMNS)

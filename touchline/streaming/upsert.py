@@ -1,12 +1,11 @@
-"""Keeping current rows of cumulative deliveries in a partitioned table.
-
-Each micro-batch is reduced to its newest row per key, merged with the
-stored rows of the partitions it touches, and those partitions are rewritten
-with dynamic partition overwrite.  The merge keeps the newest row per key,
-so a replayed batch, a stop and restart, or a fetch arriving after a newer
-one leaves the same table.  The merged rows are checkpointed to the
-session's shared checkpoint folder before the rewrite, which cuts their
-lineage from the partitions being replaced.
+"""Keeping current rows of cumulative deliveries in a stored table.
+
+Each micro-batch is reduced to its newest row per key and merged with the
+stored rows of the key buckets it touches.  A key's bucket never changes, so
+whatever else changes in a row, the table holds it once.  The merged rows are
+written beside the old ones and become current in a last, small step, so a
+replayed batch, a stop at any point, or a fetch arriving after a newer one
+leaves the same table.
 """
 
 from __future__ import annotations
@@ -15,57 +14,42 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.operators.current import latest_rows
-from touchline.sinks.layout import write_partitions
+from touchline.sinks.versions import PART, read_parts, replace_parts
 from touchline.storage import shared_root
 
 KEY_BUCKETS = 64
 
 
 def key_bucket(keys: Sequence[str], buckets: int = KEY_BUCKETS):
-    """A stable bucket number of the key, for tables partitioned by key hash."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    """A stable bucket of the key, as text."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("string")
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def merge_latest(batch: DataFrame, table: str, keys: Sequence[str], order_by: str,
-                 partition_by: Sequence[str]) -> DataFrame:
-    """Merge a batch into the table at ``table``; returns the touched partition values."""
+def merge_latest(batch: DataFrame, table: str, keys: Sequence[str], order_by: str) -> DataFrame:
+    """Merge a batch into the table at ``table``; returns the stored rows that its keys had before."""
     spark = batch.sparkSession
     shared_root(spark)
-    fresh = latest_rows(batch, keys, order_by)
-    touched = fresh.select(*partition_by).distinct().checkpoint()
-    stored = _stored(spark, table)
-    if stored is not None:
-        stored = stored.select(*fresh.columns)
-        # Partition columns in the semi-join let Spark prune the stored table to the touched partitions.
-        stored = stored.join(F.broadcast(touched), list(partition_by), "left_semi")
-        merged = latest_rows(stored.unionByName(fresh), keys, order_by)
-    else:
-        merged = fresh
-    merged = merged.checkpoint()
-    write_partitions(merged, table, partition_by)
-    return touched
+    fresh = latest_rows(batch, keys, order_by).withColumn(PART, key_bucket(keys)).checkpoint()
+    touched = {r.part for r in fresh.select(PART).distinct().collect()}
+    stored = read_parts(spark, table, fresh.schema, touched)
+    before = stored.join(fresh.select(*keys), list(keys), "left_semi")
+    if touched:
+        merged = latest_rows(stored.unionByName(fresh), [*keys, PART], order_by)
+        replace_parts(merged.select(*fresh.columns), table, touched)
+    return before
 
 
 def start_upsert(spark: SparkSession, landing: str, schema: str, table: str, checkpoint: str,
-                 keys: Sequence[str], order_by: str, partition_by: Sequence[str],
-                 prepare: Callable[[DataFrame], DataFrame] | None = None,
+                 keys: Sequence[str], order_by: str,
                  after_merge: Callable[[DataFrame, DataFrame, int], None] | None = None,
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream files landing in ``landing`` into the current-rows table.
 
-    ``prepare`` may add partition columns to each batch; ``after_merge``
-    receives (batch, touched partitions, batch id) after each merge.
+    ``after_merge`` receives (batch, stored rows its keys had before, batch id)
+    after each merge.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -73,10 +57,9 @@ def start_upsert(spark: SparkSession, landing: str, schema: str, table: str, che
     stream = reader.parquet(landing)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch) if prepare else batch
-        touched = merge_latest(rows, table, keys, order_by, partition_by)
+        before = merge_latest(batch, table, keys, order_by)
         if after_merge is not None:
-            after_merge(rows, touched, batch_id)
+            after_merge(batch, before, batch_id)
 
     return (stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
