@@ -185,9 +185,9 @@ def identify_languages(docs: DataFrame, model: ByteTagger, text_col: str = "text
     @F.pandas_udf("lang_pred string, score double")
     def judge(texts: pd.Series) -> pd.DataFrame:
         values = [t or b"" for t in texts]
-        if not model.languages:
+        if not model.languages or not values:
             return pd.DataFrame({"lang_pred": [UNKNOWN] * len(values), "score": 0.0})
-        shares = model.shares(values)
+        shares = np.concatenate([model.shares(values[i:i + 500]) for i in range(0, len(values), 500)])
         return pd.DataFrame({"lang_pred": languages[shares.argmax(1)], "score": np.clip(shares.max(1), 0, 1)})
 
     judged = docs.select(*[F.col(f"`{c}`") for c in names], judge(F.col(text_col).cast("binary")).alias("_judged"))

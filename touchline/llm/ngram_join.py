@@ -37,8 +37,8 @@ from touchline.llm.tables import saved
 
 PERCENT = 75
 RARE = 16  # a shingle held by at most so many texts is an index key by itself
-BUCKET_TOKENS = 3_000_000  # shingles counted by one task at a time
-CHUNK_TOKENS = 4_000_000  # shingles a task gathers before it sends them on
+BUCKET_TOKENS = 4_500_000  # shingles counted by one task at a time
+CHUNK_TOKENS = 2_000_000  # shingles a task gathers before it sends them on
 BLOCK_SETS = 1_000  # texts compared with as many others in one task
 COMMON_AT_ONCE = 4_000_000  # common shingles counted at a time
 _LOW = np.uint64((1 << 40) - 1)
@@ -84,7 +84,7 @@ def _dealt(words: int, buckets: int):
     def flush(keys: list[int], sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         lengths = np.array([len(s) for s in sets])
         tokens = np.concatenate(sets)
-        owner = np.repeat(np.arange(len(sets)), lengths)
+        owner = np.repeat(np.arange(len(sets), dtype=np.int32), lengths)
         bucket = ((tokens >> np.uint64(40)) % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         tokens, owner, bucket = tokens[order], owner[order], bucket[order]
@@ -135,7 +135,7 @@ def _shared(parts: int):
         once = np.zeros(len(nodes), bool)
         once[first] = True
         keep = np.repeat(once, counts)
-        owner = np.repeat(np.arange(len(nodes)), counts)[keep]
+        owner = np.repeat(np.arange(len(nodes), dtype=np.int32), counts)[keep]
         tokens = tokens[keep]
         order = np.argsort(tokens)
         ordered = tokens[order]

@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MEMO_WORDS = 700_000
+MEMO_WORDS = 300_000
 _MEMO_CHARS = 40
 _SPACE = "▁"  # how vocabularies write a space
 _CHUNKS = re.compile(" [ ]*[^ ]*")
@@ -163,7 +163,7 @@ class PieceTransducer(dict):
                 piece = path.pop()
                 position -= 1 if piece < 0 else lengths[piece]
                 before = path[-1] if path else -1
-        if len(weights) > 4 * MEMO_WORDS:
+        if len(weights) > 2 * MEMO_WORDS:
             weights.clear()
         if -1 not in path:
             return path

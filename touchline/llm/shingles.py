@@ -14,7 +14,7 @@ import xxhash
 WORDS = 5
 _MULTIPLY = np.uint64(0x9E3779B97F4A7C15)
 _FINISH = np.uint64(0xD6E8FEB86659FD93)
-_MEMO_LIMIT = 500_000
+_MEMO_LIMIT = 200_000
 
 
 class _WordHashes(dict):
