@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.sinks.layout import write_partitions
+from touchline.sinks.layout import spread_for_write
 
 PART = "part"
 RECORD = "version BIGINT, part STRING, folder STRING"
@@ -49,7 +49,8 @@ def replace_parts(df: DataFrame, table: str, touched: set[str]) -> None:
     spark = df.sparkSession
     version, parts = current_parts(spark, table)
     folder = f"{table}/rows/{version + 1}-{uuid.uuid4().hex[:8]}"
-    write_partitions(df, folder, [PART], dynamic=False, mode="errorifexists")
+    # Sorted into ranges of parts rather than a folder each: parts can be many and small.
+    spread_for_write(df, [PART]).write.parquet(folder)
     written = {r.part for r in spark.read.schema(df.schema).parquet(folder).select(PART).distinct().collect()}
     parts = {p: f for p, f in parts.items() if p not in touched} | {p: folder for p in written}
     # A table without any part keeps a record too, so that readers don't fall back to an older one.

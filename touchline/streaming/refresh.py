@@ -11,6 +11,7 @@ and of that date's snapshot, also where a scope has no rows left.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,13 +45,20 @@ def refresh_scopes(spark: SparkSession, totals: str, results: str, history: str,
     parts = {r.part for r in scopes.collect()}
     if not parts:
         return
-    current = read_totals(spark, totals).withColumn(PART, _scope()).join(F.broadcast(scopes.select(PART)), PART, "left_semi")
+    current = read_totals(spark, totals).withColumn(PART, _scope()).join(F.broadcast(scopes.select(PART)), PART, "left_semi").checkpoint()
     day = snapshot_date.isoformat()
-    for name, view in refreshed_views(current.drop(PART)).items():
+
+    def store(name: str, view: DataFrame) -> None:
+        view = view.checkpoint()  # written twice, computed once
         replace_parts(view.withColumn(PART, _scope()), f"{results}/{name}", parts)
         dated = view.withColumn("snapshot_date", F.lit(snapshot_date)).withColumn(PART, _scope(F.lit(day)))
         replace_parts(dated, f"{history}/{name}", {f"{day}|{p}" for p in parts})
 
+    # The views are small and independent, so their jobs run side by side.
+    views = refreshed_views(current.drop(PART))
+    with ThreadPoolExecutor(len(views)) as pool:
+        list(pool.map(store, views.keys(), views.values()))
+
 
 def read_result(spark: SparkSession, results: str, name: str) -> DataFrame:
     """The current rows of one refreshed result."""

@@ -38,7 +38,7 @@ def merge_latest(batch: DataFrame, table: str, keys: Sequence[str], order_by: st
     before = stored.join(fresh.select(*keys), list(keys), "left_semi")
     if touched:
         merged = latest_rows(stored.unionByName(fresh), [*keys, PART], order_by)
-        replace_parts(merged.select(*fresh.columns), table, touched)
+        replace_parts(merged.select(*fresh.columns).checkpoint(), table, touched)
     return before
 
 
