@@ -29,7 +29,7 @@ from touchline.sinks.history import (
 )
 from touchline.sinks.layout import write_partitions
 from touchline.sinks.versions import read_if_stored
-from touchline.storage import run_folder
+from touchline.storage import run_folder, shared_root
 from touchline.tables import Tables
 
 PLAYER_XG_SCHEMA = ("player_id STRING, team_id STRING, league STRING, season INT, minutes BIGINT, "
@@ -239,7 +239,9 @@ def weekly_publish_job(t: Tables, root: str, snapshot_date: dt.date, keep: int =
     """
     spark = t.spark
     columns = ["league", "season", "view", "row"]
-    dated = dashboard_rows(t).withColumn("snapshot_date", F.lit(snapshot_date))
+    shared_root(spark)
+    # Read several times below, computed once.
+    dated = dashboard_rows(t).withColumn("snapshot_date", F.lit(snapshot_date)).checkpoint()
     version = write_version(spark, f"{root}/results", dated, snapshot_date, keep)
     today = version.filter(F.col("snapshot_date") == F.lit(snapshot_date)).select(*columns)
     published = read_if_stored(spark, f"{root}/published")
