@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -25,6 +25,7 @@ TRAINING_LANGUAGES = 200
 STEPS = 320
 UNKNOWN = "und"
 _TOGETHER = 2_048  # windows that move through the network at once
+_TEXTS = 500  # texts unpacked from an Arrow batch at a time
 
 
 def _gates(inputs: np.ndarray, recurrent: np.ndarray, state: np.ndarray) -> np.ndarray:
@@ -182,13 +183,18 @@ def identify_languages(docs: DataFrame, model: ByteTagger, text_col: str = "text
     names = [c for c in docs.columns if c not in ("lang_pred", "score")]
     languages = np.array([*model.languages, UNKNOWN], object)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def judge(texts: pd.Series) -> pd.DataFrame:
-        values = [t or b"" for t in texts]
-        if not model.languages or not values:
-            return pd.DataFrame({"lang_pred": [UNKNOWN] * len(values), "score": 0.0})
-        shares = np.concatenate([model.shares(values[i:i + 500]) for i in range(0, len(values), 500)])
-        return pd.DataFrame({"lang_pred": languages[shares.argmax(1)], "score": np.clip(shares.max(1), 0, 1)})
+    @F.arrow_udf("lang_pred string, score double")
+    def judge(texts: pa.Array) -> pa.Array:
+        shares = np.zeros((len(texts), len(languages)))
+        shares[:, -1] = not model.languages
+        for start in range(0, len(texts) if model.languages else 0, _TEXTS):
+            block = [t or b"" for t in texts[start:start + _TEXTS].to_pylist()]
+            shares[start:start + len(block), :-1] = model.shares(block)
+        judged = pa.StructArray.from_arrays(
+            [pa.array(languages[shares.argmax(1)], pa.string()),
+             pa.array(np.clip(shares.max(1), 0, 1) if model.languages else np.zeros(len(texts)))], ["lang_pred", "score"])
+        pa.default_memory_pool().release_unused()  # idle Python workers shouldn't hold on to a batch's memory
+        return judged
 
     judged = docs.select(*[F.col(f"`{c}`") for c in names], judge(F.col(text_col).cast("binary")).alias("_judged"))
     letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
