@@ -12,8 +12,8 @@ the JSON reader applies while parsing.  A malformed file fails the read.
 ``StatsServiceSource`` is the same reader as a Python data source, for a
 live service: one input partition per (league, season) request, and the
 season and minutes filters that Spark pushes are sent as request
-parameters.  The transport is a callable, so a deployment plugs in its HTTP
-client and tests plug in a file reader.
+parameters.  The transport is a callable: ``http_transport.fetch`` for a
+service reached by HTTP, or a deployment's own client.
 """
 
 from __future__ import annotations
