@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 
 from tests.sql_compare import compare
-from touchline.plans import jobs, players, shots, teams, history
+from touchline.plans import chances, jobs, players, shots, teams, trends, history
 from touchline.plans.reference_sql import reference_sql
 
 QUERIES = {
@@ -78,6 +78,9 @@ QUERIES = {
     "historical_trend_report": history.historical_trend_report,
     "match_event_load": jobs.match_event_load,
     "validate_stats_rows": jobs.validate_stats_rows,
+    "xg_race": chances.xg_race,
+    "results_against_xg": chances.results_against_xg,
+    "player_year_over_year": trends.player_year_over_year,
 }
 
 # Jobs that write thousands of partition folders run on one folder only.
