@@ -134,17 +134,21 @@ def _shared(parts: int):
         _, first = np.unique(nodes, return_index=True)  # equal sets from different tasks count once
         once = np.zeros(len(nodes), bool)
         once[first] = True
-        keep = np.repeat(once, counts)
-        owner = np.repeat(np.arange(len(nodes), dtype=np.int32), counts)[keep]
-        tokens = tokens[keep]
+        owner = np.repeat(np.arange(len(nodes), dtype=np.int32), counts)
+        if not once.all():
+            keep = np.repeat(once, counts)
+            owner, tokens = owner[keep], tokens[keep]
         order = np.argsort(tokens)
         ordered = tokens[order]
-        start = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(ordered) else np.empty(0, np.int64)
-        held = np.diff(np.r_[start, len(ordered)])
-        held_by = np.empty(len(ordered), np.int32)
-        held_by[order] = np.repeat(held, held)
-        more = held_by > 1
-        owner, tokens, held_by = owner[more], tokens[more] | np.uint64(bucket << 40), held_by[more]
+        again = ordered[1:] == ordered[:-1]
+        # Most shingles are held by one text; they go before anything else is worked out.
+        more = order[np.r_[False, again] | np.r_[again, False]] if len(order) else order
+        del order, ordered, again
+        owner, tokens = owner[more], tokens[more]
+        start = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]]) if len(tokens) else np.empty(0, np.int64)
+        held = np.diff(np.r_[start, len(tokens)]).astype(np.int32)
+        held_by = np.repeat(held, held)
+        tokens |= np.uint64(bucket << 40)
         part = (nodes[owner] % parts).astype(np.int32)
         order = np.lexsort((owner, part))
         owner, tokens, held_by, part = owner[order], tokens[order], held_by[order], part[order]
