@@ -77,8 +77,8 @@ def match_headlines(shot_map: DataFrame, matches: DataFrame) -> DataFrame:
     pct, player = F.col("pct"), F.col("player")
     headline = (
         F.when(F.col("scored") & player.isNotNull(), F.format_string(
-            "%s scored the least likely goal of the match, from a %d%% chance.", player, pct))
-        .when(F.col("scored"), F.format_string("The least likely goal of the match came from a %d%% chance.", pct))
+            "%s scored the least likely goal of the match, at a chance of %d%%.", player, pct))
+        .when(F.col("scored"), F.format_string("The least likely goal of the match came at a chance of %d%%.", pct))
         .when(player.isNotNull(), F.format_string(
             "%s missed the best chance of the match, a goal %d%% of the time.", player, pct))
         .otherwise(F.format_string("The best chance of the match, a goal %d%% of the time, was missed.", pct)))
