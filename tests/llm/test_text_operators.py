@@ -16,6 +16,7 @@ from touchline.llm.piece_codec import PieceTransducer, encode_pieces, load_piece
 from touchline.llm.sharding import ring_shards
 from touchline.llm.shingles import shingle_hashes
 from touchline.llm.url_filter import judge_urls
+from touchline.llm.url_labels import ORDINARY, UNWANTED
 
 DOCS = "doc_id long, text string, source string"
 ODD = [(1, None, None), (2, "", "a"), (3, " \n\t", "a"), (None, "no id here", "b"), (4, "twice", "b"), (4, "twice", "b"),
@@ -68,6 +69,18 @@ def test_longest_url_rule_wins_and_the_rest_is_learned(spark):
     assert judge_urls(df.limit(0)).count() == 0
 
 
+def test_unwanted_hosts_are_told_from_ordinary_ones_everywhere(spark):
+    # Made-up hosts, none of them among the labelled ones.
+    hosts = {"www.casino-palace": "block", "poker-bets": "block", "m.discount-pills": "block", "adult-movies": "block",
+             "spam-central": "block", "blog.oakfield": "allow", "www.history-museum": "allow", "m.riverside-school": "allow",
+             "tholmeth": "allow", "garden-recipes": "allow"}
+    rows = [(f"http://{host}.example.{end}/{folder}/77.html", verdict) for host, verdict in hosts.items()
+            for end in ("com", "net", "org") for folder in ("en", "de", "fr", "es")]
+    assert not {re.sub(r"^(www|m|blog)\.", "", host) for host in hosts} & {*UNWANTED, *ORDINARY}
+    judged = judge_urls(spark.createDataFrame(rows, "url string, expected string"), rules=())
+    assert [r.url for r in judged.where("verdict != expected").collect()] == []
+
+
 def test_fingerprints_estimate_jaccard():
     rng = random.Random(2)
     for _ in range(20):

@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.url_labels import labelled_urls
+
 GRAMS = (3, 4)
 FEATURES = 1 << 14
 TRAINING_ROWS = 4_000  # of the labelled table
@@ -92,7 +94,7 @@ def judge_urls(pages: DataFrame, labelled: DataFrame | None = None, rules: tuple
 
     A fitting rule decides; every other URL is blocked if the regression gives
     at least one half.  ``labelled`` holds rows (url, verdict) to learn from; without it,
-    the URLs that rules decide are the labelled table.  A null URL or one
+    the regression learns from ``labelled_urls``.  A null URL or one
     without ``://`` has an empty host and path and is judged by the regression
     like any other.  Without any labelled row, all other URLs are allowed.
     Existing columns of the added names are replaced.
@@ -102,9 +104,8 @@ def judge_urls(pages: DataFrame, labelled: DataFrame | None = None, rules: tuple
     rows = (pages.select(F.struct("*").alias("_row"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
             .withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules)))
     if labelled is None:
-        examples = rows.where("_rule is not null").select("host", "path", "_rule.verdict")
-    else:
-        examples = labelled.select(url_host("url").alias("host"), url_path("url").alias("path"), "verdict")
+        labelled = labelled_urls(pages.sparkSession)
+    examples = labelled.select(url_host("url").alias("host"), url_path("url").alias("path"), "verdict")
     model = fit_url_model(examples.distinct())
     if model is None:
         scored = rows.withColumn("block_score", F.lit(0.0))
