@@ -117,6 +117,19 @@ def test_license_phrases_and_statements(spark):
     assert got[4].n_words == got[5].n_words == 0 and scan_licenses(df.limit(0)).count() == 0
 
 
+def test_license_texts_are_known_without_their_headings(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+        of this software and associated documentation files (the "Software"), to deal in the Software"""
+    boost = """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
+        software and accompanying documentation covered by this license (the "Software") to use"""
+    bsd = """ * 1. Redistributions of source code must retain the above copyright
+ *    notice, this list of conditions and the following disclaimer."""
+    texts = {"All rights reserved.": ["rights-reserved"], "rights of all, reserved": [], mit: ["mit-text"], boost: [],
+             "word " * 95 + bsd: ["bsd-text"]}
+    df = spark.createDataFrame(list(texts.items()), "text string, expected array<string>")
+    assert all(r.licenses.labels == r.expected for r in scan_licenses(df).collect())
+
+
 def test_boilerplate_goes_only_where_it_is_common(spark):
     rows = [(i, f"own {i}\nmenu\nshared\n", "a") for i in range(20)] + [(i, f"own {i}\nother {i}", "b") for i in range(20, 60)]
     rows += [(90, "menu\nown", "b"), (91, None, "a"), (92, "menu", None)] + [(100 + i, "mirrored page", "b") for i in range(30)]

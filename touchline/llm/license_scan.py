@@ -57,7 +57,17 @@ STATEMENTS = (Template("gpl-notice", "work is licensed under the gnu general pub
               Template("cc-notice", "licensed under a creative commons attribution license"),
               Template("cc-by-nc-notice", "licensed under cc by nc", part=1.0),
               Template("mit-notice", "released under the mit license", part=1.0),
-              Template("rights-reserved", "copyright all rights reserved", part=1.0))
+              Template("rights-reserved", "all rights reserved", phrase=True))
+# Passages by which a license's own text is known where nothing names it.
+PASSAGES = (Template("mit-text", "obtaining a copy of this software and associated documentation files", part=0.9),
+            Template("bsd-text", "redistributions of source code must retain the above copyright notice", part=0.9),
+            Template("isc-text", "software for any purpose with or without fee is hereby", part=0.9),
+            Template("apache-text", "each contributor hereby grants to you a perpetual worldwide non", part=0.9),
+            Template("gpl-text", "designed to take away your freedom to share and change", part=0.9),
+            Template("mpl-text", "source code form of the covered software is governed by", part=0.9),
+            Template("cc-text", "exercising the licensed rights defined below you accept and agree", part=0.9),
+            Template("cc0-text", "fully permanently irrevocably and unconditionally waives abandons and surrenders", part=0.9),
+            Template("unlicense-text", "is free and unencumbered software released into the public domain", part=0.9))
 
 
 def _lower(text: str | Column) -> Column:
@@ -98,8 +108,8 @@ def _matching_blocks(blocks: Column, template: Template, rank: dict[str, int]) -
     return F.filter(blocks, matches)
 
 
-def scan_licenses(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, statements: tuple[Template, ...] = STATEMENTS,
-                  text_col: str = "text") -> DataFrame:
+def scan_licenses(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES,
+                  statements: tuple[Template, ...] = STATEMENTS + PASSAGES, text_col: str = "text") -> DataFrame:
     """Add ``licenses`` to every row: what its whole text says about its terms.
 
     A struct of ``n_words``; ``places``, where phrases stand, as (label, word
@@ -141,8 +151,9 @@ def scan_licenses(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, stat
 
     part = F.greatest(F.lit(0.0), *[F.coalesce(F.array_max(F.transform("blocks", lambda b: F.size(
         F.array_intersect(b["words"], _strings(sorted(set(t.words))))) / len(set(t.words)))), F.lit(0.0)) for t in templates])
-    said = F.flatten(F.array(*[F.when(F.size(_matching_blocks(F.col("blocks"), t, rank)) > 0, F.array(F.lit(t.label)))
-                               .otherwise(none) for t in statements])) if statements else none
+    found = lambda t: places(t) if t.phrase else _matching_blocks(F.col("blocks"), t, rank)
+    said = F.flatten(F.array(*[F.when(F.size(found(t)) > 0, F.array(F.lit(t.label))).otherwise(none)
+                               for t in statements])) if statements else none
     some = F.size("blocks") > 0
     rows = rows.select("_row", "n_words",
                        F.when(some, F.concat(*[places(t) for t in phrases])).alias("places"),
