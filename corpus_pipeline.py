@@ -21,9 +21,13 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told: those without text or without any letter go."""
-    judged = identify_languages(docs.select(*COLUMNS), fit_language_model(docs))
-    return judged.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
+    """Documents with their language: those without text or without any letter go.
+
+    Where no document has a language to learn from, all keep their own.
+    """
+    judged = identify_languages(docs.select(*COLUMNS), fit_language_model(docs)).where(F.col("text").rlike(r"\p{L}"))
+    known = F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred")).otherwise(F.col("lang"))
+    return judged.withColumn("lang", known).select(*COLUMNS)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
