@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.byte_codec import encode_tokens
+from touchline.llm.fill_middle import fill_in_middle, restored_text
 from touchline.llm.fingerprints import edited_likeness
 from touchline.llm.language_id import fit_language_model, identify_languages
 from touchline.llm.license_scan import scan_licenses
@@ -16,6 +18,7 @@ from touchline.llm.sharding import ring_shards
 from touchline.llm.tables import saved, table
 from touchline.llm.url_filter import judge_urls
 from touchline.llm.vector_dedup import near_duplicate_vectors
+from touchline.llm.whitening import whiten_vectors
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +87,23 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     return with_times(sized, mixing_plan(sized)).select(
         "doc_id", "size", F.col("source_sizes")[0].alias("source_size"), F.col("targets")[0].alias("target"),
         (F.col("size") * F.col("times")).alias("taken"))
+
+
+def document_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-middle text, with digests of it and of the text restored from it."""
+    output, form = F.col("output"), F.col("form")
+    return fill_in_middle(table(spark, folder, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(restored_text(output, form), 256).alias("restored_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight strongest whitened components of every embedding; a deviation beyond a long is null."""
+    return whiten_vectors(table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as byte-level tokens, with digests of the ids and of the text decoded from them."""
+    docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return encode_tokens(docs).select("doc_id", "n_tokens", F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                                      F.sha2("decoded", 256).alias("decoded_sha256"))
