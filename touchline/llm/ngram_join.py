@@ -31,14 +31,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.batches import text_slices
 from touchline.llm.components import connected_components, forest, smallest_ids
 from touchline.llm.shingles import WORDS, shingle_hashes
 from touchline.llm.tables import saved
 
 PERCENT = 75
 RARE = 16  # a shingle held by at most so many texts is an index key by itself
-BUCKET_TOKENS = 4_500_000  # shingles counted by one task at a time
-CHUNK_TOKENS = 2_000_000  # shingles a task gathers before it sends them on
+BUCKET_TOKENS = 3_000_000  # shingles counted by one task at a time
+CHUNK_TOKENS = 1_000_000  # shingles a task gathers before it sends them on
 BLOCK_SETS = 1_000  # texts compared with as many others in one task
 COMMON_AT_ONCE = 4_000_000  # common shingles counted at a time
 _LOW = np.uint64((1 << 40) - 1)
@@ -60,8 +61,9 @@ def _unpack(packed: list[bytes]) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
-def _text_bytes(batch: pa.RecordBatch, column: int) -> list[bytes | None]:
-    return batch.column(column).cast(pa.large_binary()).to_pylist()
+def _text_bytes(batch: pa.RecordBatch, column: int) -> Iterator[bytes | None]:
+    for part in text_slices(batch, column):
+        yield from part.column(column).cast(pa.large_binary()).to_pylist()
 
 
 def _described(words: int):

@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MEMO_WORDS = 300_000
+MEMO_WORDS = 150_000
 _MEMO_CHARS = 40
 _SPACE = "▁"  # how vocabularies write a space
 _CHUNKS = re.compile(" [ ]*[^ ]*")
