@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 
 from tests.sql_compare import compare
-from touchline.plans import chances, jobs, players, shots, teams, trends, history
+from touchline.plans import chances, jobs, player_links, players, shots, teams, trends, history
 from touchline.plans.reference_sql import reference_sql
 
 QUERIES = {
@@ -81,6 +81,8 @@ QUERIES = {
     "xg_race": chances.xg_race,
     "results_against_xg": chances.results_against_xg,
     "player_year_over_year": trends.player_year_over_year,
+    "historical_club_record": history.historical_club_record,
+    "player_bridge": player_links.player_bridge,
 }
 
 # Jobs that write thousands of partition folders run on one folder only.

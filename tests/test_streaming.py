@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from touchline.operators.current import latest_rows
@@ -104,6 +105,29 @@ def test_refresh_follows_players_to_another_league_and_empties_results(spark, tm
     assert read_result(spark, places[2], "shot_quality").count() == 0
 
 
+def test_refresh_stopped_after_the_merge_still_leaves_no_stale_row(spark, tmp_path, monkeypatch):
+    root, day = str(tmp_path), dt.date(2026, 3, 20)
+    landing, places = f"{root}/landing", [f"{root}/{x}" for x in ("totals", "ck", "results", "history")]
+    _land(spark, [_fetch("p1", "L1", 2026, 600, 1, 1), _fetch("p2", "L3", 2026, 600, 1, 1)], PLAYER_XG_ROW, landing)
+    refresh_player_totals(spark, landing, *places, day)
+    untouched = current_parts(spark, f"{places[2]}/player_finishing")[1]["L3|2026"]
+
+    def stop(*_):
+        raise RuntimeError("stopped between merge and refresh")
+
+    _land(spark, [_fetch("p1", "L2", 2026, 700, 2, 2)], PLAYER_XG_ROW, landing)
+    for _ in range(2):  # the replayed batch is stopped as well
+        with monkeypatch.context() as patch:
+            patch.setattr("touchline.streaming.refresh.refresh_scopes", stop)
+            with pytest.raises(Exception, match="stopped between"):
+                refresh_player_totals(spark, landing, *places, day)
+    assert [r.league for r in read_totals(spark, places[0]).where("player_id = 'p1'").collect()] == ["L2"]
+    refresh_player_totals(spark, landing, *places, day)
+    found = read_result(spark, places[2], "player_finishing").collect()
+    assert sorted((r.player_id, r.league) for r in found) == [("p1", "L2"), ("p2", "L3")]
+    assert current_parts(spark, f"{places[2]}/player_finishing")[1]["L3|2026"] == untouched
+
+
 def test_rows_written_but_not_recorded_change_nothing(spark, tmp_path):
     table, schema = str(tmp_path / "t"), "v INT, part STRING"
     replace_parts(spark.createDataFrame([(1, "a"), (2, "b")], schema), table, {"a", "b"})

@@ -13,18 +13,23 @@ SCOPE = ("league", "season")
 
 
 def team_action_totals(team_goals_added: DataFrame) -> DataFrame:
-    """Goals added for and against per (league, season, credited team).
+    """Goals added for and against per (league, season, credited team), as doubles of the exact sums."""
+    return exact_action_totals(team_goals_added).withColumns(
+        {c: F.col(c).cast("double") for c in ("ga_for", "ga_against")})
+
+
+def exact_action_totals(team_goals_added: DataFrame) -> DataFrame:
+    """Decimal sums of goals added for and against per (league, season, credited team).
 
     Every row and every list entry counts, repeated actions included; null
-    values and null or empty lists count 0.  Sums run in decimal and are cast
-    to double at the end.
+    values and null or empty lists count 0.
     """
     parts = team_goals_added.select(
         "league", "season", first_team_id("team_id").alias("team_id"),
         entry_sum("data", "goals_added_for").alias("f"),
         entry_sum("data", "goals_added_against").alias("a"))
     return (parts.groupBy("league", "season", "team_id")
-            .agg(F.sum("f").cast("double").alias("ga_for"), F.sum("a").cast("double").alias("ga_against")))
+            .agg(F.sum("f").alias("ga_for"), F.sum("a").alias("ga_against")))
 
 
 def goal_totals(df: DataFrame, keys: Sequence[str], goals: str = "gls", out: str = "goals") -> DataFrame:

@@ -85,6 +85,28 @@ def historical_trend_report_view(field_players: DataFrame, aliases: DataFrame) -
         "season", "total_goals", "is_peak", "is_trough", "leader_team", "leader_goals")
 
 
+def historical_club_record_view(field_players: DataFrame, keepers: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Goals for and against and the share of shots saved, per season and club of either table.
+
+    Both tables are stacked and added up in one pass, so a club that only one of
+    them knows keeps its row, and clubs without a name meet each other.
+    """
+    known = F.col("saves").isNotNull() & F.col("sota").isNotNull()
+    none = F.lit(None).cast("bigint")
+    value = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    scored = field_players.select("season", "squad", value("gls").alias("scored"), none.alias("conceded"),
+                                  none.alias("saved"), none.alias("faced"))
+    conceded = keepers.select("season", "squad", none.alias("scored"), value("ga").alias("conceded"),
+                              F.when(known, F.col("saves")).cast("bigint").alias("saved"),
+                              F.when(known, F.col("sota")).cast("bigint").alias("faced"))
+    totals = (canonical_clubs(scored.unionByName(conceded), aliases).groupBy("season", F.col("club_id").alias("club"))
+              .agg(F.sum("scored").alias("goals_for"), F.sum("conceded").alias("goals_against"),
+                   F.sum("saved").alias("saved"), F.sum("faced").alias("faced")))
+    return totals.select("season", "club", "goals_for", "goals_against",
+                         (F.col("goals_for") - F.col("goals_against")).alias("goal_diff"),
+                         (F.col("saved") / F.nullif("faced", F.lit(0))).alias("save_share"))
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of input tables
 
@@ -124,3 +146,9 @@ def historical_trend_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per season: total goals, peak and trough flags and the top-scoring club."""
     t = Tables(spark, folder)
     return historical_trend_report_view(t.field_player_seasons, t.squad_aliases)
+
+
+def historical_club_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Per season and club: goals scored and conceded, and the share of shots its keepers saved."""
+    t = Tables(spark, folder)
+    return historical_club_record_view(t.field_player_seasons, t.goalkeeper_seasons, t.squad_aliases)

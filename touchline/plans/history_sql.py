@@ -39,7 +39,22 @@ SELECT tot.season, tot.goals AS total_goals, tot.season = p.peak AS is_peak, tot
        lead.leader_team, lead.leader_goals
 FROM tot CROSS JOIN p LEFT JOIN lead USING (season)"""
 
+HISTORICAL_CLUB_RECORD = """WITH
+club AS (SELECT squad, coalesce(a.team_id, stripped) AS club FROM (
+  SELECT squad, regexp_replace(squad, '^\\s+|\\s+$', '', 'g') AS stripped FROM (
+    SELECT squad FROM field_player_seasons UNION SELECT squad FROM goalkeeper_seasons)) s
+  LEFT JOIN squad_aliases a ON a.alias = lower(stripped)),
+f AS (SELECT season, club, sum(coalesce(gls, 0))::BIGINT AS goals_for
+      FROM field_player_seasons t JOIN club ON t.squad IS NOT DISTINCT FROM club.squad GROUP BY ALL),
+k AS (SELECT season, club, sum(coalesce(ga, 0))::BIGINT AS goals_against,
+        (sum(saves) FILTER (WHERE sota IS NOT NULL))::DOUBLE / nullif(sum(sota) FILTER (WHERE saves IS NOT NULL), 0) AS save_share
+      FROM goalkeeper_seasons t JOIN club ON t.squad IS NOT DISTINCT FROM club.squad GROUP BY ALL)
+SELECT coalesce(f.season, k.season) AS season, coalesce(f.club, k.club) AS club, goals_for, goals_against,
+       goals_for - goals_against AS goal_diff, save_share
+FROM f FULL JOIN k ON f.season = k.season AND f.club IS NOT DISTINCT FROM k.club"""
+
 QUERIES = {
+    "historical_club_record": HISTORICAL_CLUB_RECORD,
     "season_goal_totals": SEASON_GOAL_TOTALS,
     "team_season_goal_totals": TEAM_SEASON_GOAL_TOTALS,
     "league_scoring_trend": LEAGUE_SCORING_TREND,

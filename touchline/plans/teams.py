@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions import round_half_even, strip_text
+from touchline.functions import strip_text
+from touchline.operators.aggregates import exact_action_totals
 from touchline.operators.aggregates import league_medians as scope_medians
 from touchline.operators.aggregates import team_action_totals as action_totals
 from touchline.operators.current import current_teams
@@ -52,12 +53,14 @@ def team_xg_differential_view(team_xgoals: DataFrame, supplied: bool = False) ->
 
 
 def team_goals_added_view(team_goals_added: DataFrame, teams: DataFrame) -> DataFrame:
-    totals = action_totals(team_goals_added)
+    """Everything is worked out in decimals, where halves are exact, and returned as doubles."""
+    totals = exact_action_totals(team_goals_added)
     net = totals.withColumn("net", F.col("ga_for") - F.col("ga_against"))
-    net = team_abbreviations(net, teams).withColumn("net_r", round_half_even("net", 2))
+    net = team_abbreviations(net, teams).withColumn("net_r", F.bround("net", 2))
     flagged = flag_highlight_in_small_groups(net, "net", "team_id", SCOPE, "abs")
     direction = F.when(F.col("highlight"), F.when(F.col("net") >= 0, "positive").otherwise("negative"))
-    return flagged.select(*SCOPE, "team_id", "abbr", "ga_for", "ga_against", "net", "net_r", "highlight",
+    doubles = [F.col(c).cast("double").alias(c) for c in ("ga_for", "ga_against", "net", "net_r")]
+    return flagged.select(*SCOPE, "team_id", "abbr", *doubles, "highlight",
                           direction.alias("direction"))
 
 

@@ -68,14 +68,18 @@ FROM v JOIN w USING (league, season)"""
 TEAM_ACTION_TOTALS = f"""WITH {TOTALS.strip()}
 SELECT league, season, team_id, ga_for, ga_against FROM tot"""
 
+# Net values stay decimals until the end: halves are exact, and round to the even side.
 TEAM_GOALS_ADDED = f"""WITH {TOTALS.strip()}, v AS (
-  SELECT x.league, x.season, x.team_id, coalesce(t.team_abbreviation, x.team_id) AS abbr, ga_for, ga_against,
-         ga_for - ga_against AS net FROM tot x LEFT JOIN teams t USING (team_id)),
+  SELECT league, season, team_id, sum(f)::DOUBLE AS ga_for, sum(a)::DOUBLE AS ga_against,
+         (sum(f) - sum(a))::DECIMAL(20, 12) AS net, net * 100::DECIMAL(3, 0) AS hundredths, floor(hundredths) AS below
+  FROM parts GROUP BY ALL),
 w AS (SELECT league, season, arg_min(team_id, (-abs(net), team_id)) AS win FROM v GROUP BY ALL)
-SELECT v.league, v.season, team_id, abbr, ga_for, ga_against, net, round_even(net * 1e2, 0) / 1e2 + 0.0 AS net_r,
+SELECT v.league, v.season, team_id, coalesce(t.team_abbreviation, team_id) AS abbr, ga_for, ga_against, net::DOUBLE AS net,
+  (below + CASE WHEN hundredths - below > 0.5 THEN 1 WHEN hundredths - below < 0.5 THEN 0
+                ELSE abs(below % 2) END)::DOUBLE / 100 AS net_r,
   coalesce(team_id = w.win, false) AS highlight,
   CASE WHEN team_id = w.win THEN CASE WHEN net >= 0 THEN 'positive' ELSE 'negative' END END AS direction
-FROM v LEFT JOIN w USING (league, season)"""
+FROM v LEFT JOIN w USING (league, season) LEFT JOIN teams t USING (team_id)"""
 
 JOIN_TEAM_INNER = f"""WITH {CURRENT.strip()}
 SELECT c.league, c.season, c.team_id, t.team_name, t.team_abbreviation, c.xgoals_for, c.xgoals_against,

@@ -8,11 +8,12 @@ from urllib.request import urlopen
 TIMEOUT_SECONDS = 30
 
 
-def fetch(base: str, endpoint: str, league: str, params: dict) -> str:
-    """Body of ``<base>/<league>/<endpoint>`` for the given request parameters.
+def fetch(base: str, endpoint: str, league: str | None, params: dict) -> str:
+    """Body of ``<base>/<league>/<endpoint>`` for the given request parameters; without a league, of all leagues.
 
     A bad status or a timeout raises, so Spark retries the task and then fails
     the read; a season is never silently missing.
     """
-    with urlopen(f"{base.rstrip('/')}/{league}/{endpoint}?{urlencode(params)}", timeout=TIMEOUT_SECONDS) as response:
+    path = "/".join(part for part in (base.rstrip("/"), league, endpoint) if part)
+    with urlopen(f"{path}?{urlencode(params)}" if params else path, timeout=TIMEOUT_SECONDS) as response:
         return response.read().decode("utf-8")

@@ -27,6 +27,7 @@ _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
 BOX_SCORE_COLUMNS = ("player STRING, nation STRING, pos STRING, squad STRING, age INT, born INT, mp INT, "
                      "starts INT, min INT, gls INT, ast INT, pk INT, pkatt INT, crdy INT, crdr INT")
+KEEPER_COLUMNS = "player STRING, nation STRING, squad STRING, mp INT, starts INT, min INT, sota INT, ga INT, saves INT"
 
 
 def _column_index(letters: str) -> int:

@@ -38,14 +38,14 @@ def _scope(*before) -> Column:
     return F.concat_ws("|", *before, F.coalesce("league", F.lit("")), F.coalesce(F.col("season").cast("string"), F.lit("")))
 
 
-def refresh_scopes(spark: SparkSession, totals: str, results: str, history: str, touched: DataFrame,
+def refresh_scopes(spark: SparkSession, totals: str, results: str, history: str, touched: list[tuple],
                    snapshot_date: dt.date) -> None:
     """Recompute the results and snapshot of the touched scopes, given as rows (league, season)."""
-    scopes = touched.select("league", "season").distinct().withColumn(PART, _scope()).checkpoint()
-    parts = {r.part for r in scopes.collect()}
-    if not parts:
+    if not touched:
         return
-    current = read_totals(spark, totals).withColumn(PART, _scope()).join(F.broadcast(scopes.select(PART)), PART, "left_semi").checkpoint()
+    scopes = spark.createDataFrame(touched, "league STRING, season INT").select(_scope().alias(PART))
+    parts = {r.part for r in scopes.collect()}
+    current = read_totals(spark, totals).withColumn(PART, _scope()).join(F.broadcast(scopes), PART, "left_semi").checkpoint()
     day = snapshot_date.isoformat()
 
     def store(name: str, view: DataFrame) -> None:
@@ -72,12 +72,11 @@ def refresh_player_totals(spark: SparkSession, landing: str, totals: str, checkp
     """Merge every landed fetch file into the totals and refresh touched scopes."""
     day = snapshot_date or dt.datetime.now(dt.timezone.utc).date()
 
-    def after(batch: DataFrame, before: DataFrame, batch_id: int) -> None:
-        touched = batch.select("league", "season").unionByName(before.select("league", "season"))
+    def after(touched: list[tuple]) -> None:
         refresh_scopes(spark, totals, results, history, touched, day)
 
     q = start_upsert(spark, landing, PLAYER_XG_ROW, totals, checkpoint, ["player_id", "season"], "fetched_at",
-                     after_merge=after, max_files_per_trigger=max_files_per_trigger)
+                     scope=["league", "season"], after_merge=after, max_files_per_trigger=max_files_per_trigger)
     run_until_caught_up(q)
 
 

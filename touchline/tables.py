@@ -35,6 +35,7 @@ COLUMNS: dict[str, list[str]] = {
     "field_player_seasons": ["season", "player", "nation", "pos", "squad", "age", "born",
                              "mp", "starts", "min", "gls", "ast", "pk", "pkatt", "crdy",
                              "crdr"],
+    "goalkeeper_seasons": ["season", "player", "nation", "squad", "mp", "starts", "min", "sota", "ga", "saves"],
 }
 
 
