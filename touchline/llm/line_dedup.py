@@ -36,8 +36,8 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 def _bands(text: Column) -> Column:
     """Keys of which near copies share at least one: each band's smallest hashes of five-word runs."""
     runs = _once(F.split(text, r"\s+"), lambda words: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, 5))))
-    bands = _once(F.slice(F.array_sort(F.array_distinct(runs)), 1, SKETCH), lambda sketch: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(words) - 5, F.lit(0))), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(5)])))
+    bands = _once(F.array_distinct(F.slice(F.sort_array(runs), 1, SKETCH)), lambda sketch: F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda band: F.slice(F.filter(sketch, lambda h: F.pmod(h, F.lit(BANDS)) == band), 1, BAND_HASHES)))
     return F.transform(F.filter(bands, lambda hashes: F.size(hashes) == BAND_HASHES), lambda hashes: F.xxhash64(hashes))
