@@ -21,11 +21,11 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order_by: str = "fetched_at"
     """One row per key: the row with the largest ``order_by``.
 
     Rows equal in the key and ``order_by`` must be copies, so the winner is
-    unique.  Columns keep their order and types.
+    unique.  Columns keep their order and types.  Each column is picked by
+    itself, so Spark reads only those that the caller goes on to use.
     """
     rest = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(order_by)).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*df.columns)
+    return df.groupBy(*keys).agg(*[F.max_by(c, order_by).alias(c) for c in rest]).select(*df.columns)
 
 
 def current_players(player_xgoals: DataFrame) -> DataFrame:
