@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 WINDOW = 64
 UNITS = 12
-TRAINING_TEXTS = 1_200  # per language
+TRAINING_TEXTS = 1_000  # per language; up to so many, Spark cuts each partition before the shuffle
 TRAINING_CHARS = 600  # of a text, from a place chosen by its hash
 TRAINING_LANGUAGES = 200
 STEPS = 320
