@@ -55,6 +55,12 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "ReadSchema: struct<player_id:string,season:int,minutes:bigint>" in plan
 
 
+def test_current_rows_read_only_the_columns_in_use(spark, small_dir):
+    plan = _plan(teams.team_xg_differential(spark, small_dir))
+    assert "xgoals_for:double,xgoals_against:double" in plan
+    assert not any(column in plan for column in ("shots_for", "points", "count_games"))
+
+
 def test_result_does_not_depend_on_partitioning(spark, small_dir):
     raw = Tables(spark, small_dir).player_xgoals
     one = sorted(tuple(r) for r in player_finishing_view(raw.coalesce(1)).collect())

@@ -47,6 +47,19 @@ def test_shot_ingest_adds_each_shot_once_across_restarts(spark, tmp_path):
     assert [(r[0], r[1]) for r in got] == [(1, 2), (1, 3), (2, 1)]
 
 
+def test_shot_ingest_keeps_no_growing_state(spark, tmp_path):
+    landing, table, ck = str(tmp_path / "landing"), str(tmp_path / "shots"), str(tmp_path / "ck")
+    rows = [_event(m, i, "Shot", m, 0.1) for m in range(5) for i in range(3)]
+    for part in (rows[:9], rows[6:], rows[:4]):
+        _land(spark, part, MATCH_EVENT_ROW, landing)
+        ingest_available_shots(spark, landing, table, ck)
+    # With a new checkpoint everything arrives again, and batches without shots are no trouble.
+    _land(spark, [_event(9, 1, "Pass", 1)], MATCH_EVENT_ROW, landing)
+    ingest_available_shots(spark, landing, table, str(tmp_path / "another"))
+    assert sorted((r.match_id, r.event_pos) for r in read_shot_table(spark, table).collect()) == [(m, i) for m in range(5) for i in range(3)]
+    assert not (tmp_path / "ck" / "state").exists()
+
+
 def test_players_upsert_newest_update_wins(spark, tmp_path):
     landing, table, ck = str(tmp_path / "landing"), str(tmp_path / "players"), str(tmp_path / "ck")
     newer = [("p1", "Ana  ", T0 + dt.timedelta(days=2)), ("p2", None, T0 + dt.timedelta(days=1))]

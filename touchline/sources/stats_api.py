@@ -21,8 +21,10 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Row schemas of the service endpoints (fields of each delivered object).
@@ -121,11 +123,11 @@ if DataSource is not None:
                 params["minimum_minutes"] = str(self.minimum_minutes)
             body = transport(self.options.get("base", ""), self.endpoint, partition.league, params)
             rows = json.loads(body)
-            names = [f.name for f in self.schema.fields]
-            for obj in rows:
-                yield tuple(_convert(obj.get(n), f.dataType) if n not in ("league", "season") else
-                            (partition.league if n == "league" else partition.season)
-                            for n, f in zip(names, self.schema.fields))
+            asked = {"league": partition.league, "season": partition.season}
+            kinds = to_arrow_schema(self.schema)
+            columns = [_column([asked[kind.name]] * len(rows) if kind.name in asked else [row.get(kind.name) for row in rows],
+                               kind.type) for kind in kinds]
+            yield pa.RecordBatch.from_arrays(columns, schema=kinds)
 
     class StatsServiceSource(DataSource):
         """``spark.read.format("stats_service")`` with options endpoint,
@@ -151,14 +153,11 @@ def _load_transport(spec: str):
     return getattr(importlib.import_module(module), func)
 
 
-def _convert(value, data_type):
-    from datetime import datetime
-
-    from pyspark.sql.types import TimestampNTZType
-
-    if value is not None and isinstance(data_type, TimestampNTZType) and isinstance(value, str):
-        return datetime.fromisoformat(value)
-    return value
+def _column(values: list, kind: pa.DataType) -> pa.Array:
+    """One field of all delivered objects; moments are delivered as text."""
+    if pa.types.is_timestamp(kind):
+        return pa.array(values, pa.string()).cast(kind)
+    return pa.array(values, kind)
 
 
 def register_stats_service(spark: SparkSession) -> None:

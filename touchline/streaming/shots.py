@@ -1,16 +1,13 @@
 """Appending the shots of newly landed event files to a shot table, once.
 
-The stream keeps ``Shot`` events, drops events it has already seen (state
-keyed by match_id and index, kept in the checkpoint) and appends to a
-Parquet file sink.  The file sink commits each batch in its own log, so a
-restart resumes after the last committed batch with no duplicates or gaps,
-and redelivered files add nothing because their events are already in the
-de-duplication state.
-
-The state has no watermark: late corrections may land weeks after a match
-and must still count once.  Shots are filtered before the de-duplication,
-so the state holds shot keys only (a few dozen per match); for long-lived
-streams run the session with the RocksDB state store provider.
+Each micro-batch is reduced to its different shots and compared with the stored
+ones of the same matches; what the table lacks is appended.  The table itself is
+the memory of what arrived, so the stream keeps no state that would grow with
+it: late corrections count once however late they are, and a file delivered
+again, a replayed batch or a stop while appending adds nothing twice.
+
+Only the keys of stored shots are read.  A batch holds the matches of a few days,
+and files that hold none of its range of matches are skipped by their statistics.
 """
 
 from __future__ import annotations
@@ -19,14 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from touchline.sinks.versions import read_if_stored
 from touchline.streaming.schemas import MATCH_EVENT_ROW
 
-SHOT_TABLE_COLUMNS = ["match_id", "event_pos", "period", "minute", "second", "team_name", "player_name", "x", "y",
-                      "xg", "outcome", "body_part", "technique", "loaded_at"]
+SHOT_KEY = ["match_id", "event_pos"]
+SHOT_TABLE_COLUMNS = [*SHOT_KEY, "period", "minute", "second", "team_name", "player_name", "x", "y", "xg", "outcome",
+                      "body_part", "technique", "loaded_at"]
 
 
 def shot_rows(events: DataFrame) -> DataFrame:
-    """Distinct shot events flattened to the shot table's columns (batch or stream)."""
+    """Distinct shot events flattened to the shot table's columns."""
     shots = events.filter(F.col("type.name") == F.lit("Shot")).dropDuplicates(["match_id", "index"])
     return shots.select(
         "match_id", F.col("index").alias("event_pos"), "period", "minute", "second",
@@ -36,15 +35,25 @@ def shot_rows(events: DataFrame) -> DataFrame:
         F.col("shot.technique.name").alias("technique"), "loaded_at")
 
 
+def append_new_shots(events: DataFrame, table: str) -> None:
+    """Append the shots among ``events`` that the table doesn't hold yet."""
+    shots = shot_rows(events)
+    stored = read_if_stored(events.sparkSession, table)
+    if stored is not None:
+        first, last = events.agg(F.min("match_id"), F.max("match_id")).first()
+        known = stored.where(F.col("match_id").between(F.lit(first), F.lit(last))).select(*SHOT_KEY)
+        shots = shots.join(known, SHOT_KEY, "left_anti")
+    shots.select(*SHOT_TABLE_COLUMNS).write.mode("append").parquet(table)
+
+
 def start_shot_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the ingest from Parquet event files landing in ``landing``."""
     reader = spark.readStream.schema(MATCH_EVENT_ROW)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(landing)
-    writer = (shot_rows(stream).writeStream.format("parquet").option("path", table)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    writer = (reader.parquet(landing).writeStream.foreachBatch(lambda batch, _: append_new_shots(batch, table))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
