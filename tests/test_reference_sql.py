@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 
 from tests.sql_compare import compare
-from touchline.plans import chances, jobs, player_links, players, shots, teams, trends, history
+from touchline.plans import chances, expected, history, jobs, match_stats, player_links, players, shots, teams, trends
 from touchline.plans.reference_sql import reference_sql
 
 QUERIES = {
@@ -83,6 +83,11 @@ QUERIES = {
     "player_year_over_year": trends.player_year_over_year,
     "historical_club_record": history.historical_club_record,
     "player_bridge": player_links.player_bridge,
+    "expected_points_table": expected.expected_points_table,
+    "finishing_skill_test": expected.finishing_skill_test,
+    "match_stat_lines": match_stats.match_stat_lines,
+    "weekly_form": trends.weekly_form,
+    "club_goal_history": history.club_goal_history,
 }
 
 # Jobs that write thousands of partition folders run on one folder only.

@@ -8,11 +8,12 @@ left to Spark's size-based broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import strip_text
 from touchline.operators.aggregates import goal_totals
+from touchline.operators.current import current_teams
 from touchline.operators.ranking import flag_highlight
 from touchline.tables import Tables
 
@@ -107,6 +108,27 @@ def historical_club_record_view(field_players: DataFrame, keepers: DataFrame, al
                          (F.col("saved") / F.nullif("faced", F.lit(0))).alias("save_share"))
 
 
+def club_goal_history_view(field_players: DataFrame, team_xgoals: DataFrame, teams: DataFrame,
+                           aliases: DataFrame) -> DataFrame:
+    """Goals per season and club from the box scores and the stats service, and the change between seasons.
+
+    The service's total counts where both know a season.  A club's earlier season
+    is the latest one before that either source has.
+    """
+    none = F.lit(None).cast("bigint")
+    box = field_players.select("season", "squad", F.coalesce("gls", F.lit(0)).cast("bigint").alias("box"), none.alias("service"))
+    current = current_teams(team_xgoals.select("team_id", "season", "goals_for", "fetched_at"))
+    named = current.join(teams.select("team_id", "team_name"), "team_id", "left")
+    service = named.select("season", F.coalesce("team_name", "team_id").alias("squad"), none.alias("box"),
+                           F.col("goals_for").alias("service"))
+    totals = (canonical_clubs(box.unionByName(service), aliases).groupBy("season", F.col("club_id").alias("club"))
+              .agg(F.sum("box").alias("box_goals"), F.sum("service").alias("service_goals"))
+              .withColumn("goals", F.coalesce("service_goals", "box_goals")))
+    years = Window.partitionBy("club").orderBy("season")
+    return totals.select("*", F.lag("season").over(years).alias("prev_season"),
+                         (F.col("goals") - F.lag("goals").over(years)).alias("change"))
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of input tables
 
@@ -152,3 +174,9 @@ def historical_club_record(spark: SparkSession, folder: str) -> DataFrame:
     """Per season and club: goals scored and conceded, and the share of shots its keepers saved."""
     t = Tables(spark, folder)
     return historical_club_record_view(t.field_player_seasons, t.goalkeeper_seasons, t.squad_aliases)
+
+
+def club_goal_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every club's goals per season across both providers, with the change since its previous season."""
+    t = Tables(spark, folder)
+    return club_goal_history_view(t.field_player_seasons, t.team_xgoals, t.teams, t.squad_aliases)

@@ -53,7 +53,20 @@ SELECT coalesce(f.season, k.season) AS season, coalesce(f.club, k.club) AS club,
        goals_for - goals_against AS goal_diff, save_share
 FROM f FULL JOIN k ON f.season = k.season AND f.club IS NOT DISTINCT FROM k.club"""
 
+CLUB_GOAL_HISTORY = """WITH
+cur AS (SELECT DISTINCT ON (team_id, season) * FROM team_xgoals ORDER BY team_id, season, fetched_at DESC),
+r AS (SELECT season, squad, coalesce(gls, 0) AS box, NULL AS service FROM field_player_seasons
+      UNION ALL SELECT season, coalesce(team_name, cur.team_id), NULL, goals_for FROM cur LEFT JOIN teams USING (team_id)),
+k AS (SELECT season, regexp_replace(squad, '^\\s+|\\s+$', '', 'g') AS name, box, service FROM r),
+g AS (SELECT season, coalesce(a.team_id, name) AS club, sum(box)::BIGINT AS box_goals, sum(service)::BIGINT AS service_goals,
+             coalesce(sum(service), sum(box))::BIGINT AS goals
+      FROM k LEFT JOIN squad_aliases a ON a.alias = lower(name) GROUP BY ALL)
+SELECT g.*, p.season AS prev_season, g.goals - p.goals AS change
+FROM g LEFT JOIN g p ON p.club IS NOT DISTINCT FROM g.club
+  AND p.season = (SELECT max(season) FROM g o WHERE o.club IS NOT DISTINCT FROM g.club AND o.season < g.season)"""
+
 QUERIES = {
+    "club_goal_history": CLUB_GOAL_HISTORY,
     "historical_club_record": HISTORICAL_CLUB_RECORD,
     "season_goal_totals": SEASON_GOAL_TOTALS,
     "team_season_goal_totals": TEAM_SEASON_GOAL_TOTALS,

@@ -9,9 +9,12 @@ from __future__ import annotations
 
 
 def reference_sql() -> dict[str, str]:
-    from touchline.plans import history_sql, player_links_sql, players_sql, shots_sql, teams_sql, trends_sql
+    from touchline.plans import (
+        expected_sql, history_sql, match_stats_sql, player_links_sql, players_sql, shots_sql, teams_sql, trends_sql,
+    )
 
     out: dict[str, str] = {}
-    for mod in (players_sql, teams_sql, shots_sql, history_sql, trends_sql, player_links_sql):
+    for mod in (players_sql, teams_sql, shots_sql, history_sql, trends_sql, player_links_sql,
+                expected_sql, match_stats_sql):
         out.update(mod.QUERIES)
     return out

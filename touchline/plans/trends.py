@@ -1,8 +1,8 @@
-"""Trends over seasons: players from one season to the next, and clubs' best and worst scoring years."""
+"""Trends: players from week to week and from season to season, and clubs' best and worst scoring years."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import per96
@@ -31,6 +31,35 @@ def player_year_over_year_view(player_xgoals: DataFrame, floor: int = TREND_MINU
     return flag_highlight(changed, "xg96_change", "player_id", ["league", "season"], "max")
 
 
+def weekly_form_view(player_xgoals: DataFrame) -> DataFrame:
+    """What every player did between one fetch of the cumulative totals and the next.
+
+    Totals are subtracted as decimals, which leaves no binary error.  The story row of
+    a league's week has the largest gain in xG; equal gains go to the smallest
+    player id, then to the latest fetch.
+    """
+    totals = ["minutes", "xgoals", "xassists", "goals", "shots"]
+    fetches = player_xgoals.select("player_id", "season", "fetched_at", "league", *totals).dropDuplicates(
+        ["player_id", "season", "fetched_at"])
+    so_far = Window.partitionBy("player_id", "season").orderBy("fetched_at")
+
+    def gained(total: str) -> Column:
+        if total in ("xgoals", "xassists"):
+            exact = F.col(total).cast("decimal(28,18)")
+            return (exact - F.lag(exact).over(so_far)).cast("double").alias(total)
+        return (F.col(total) - F.lag(total).over(so_far)).alias(total)
+
+    day = F.to_date("fetched_at")
+    weeks = fetches.select(
+        "league", "season", "player_id", "fetched_at", F.lag("fetched_at").over(so_far).alias("since"),
+        F.date_sub(day, F.weekday(day)).alias("week"), *[gained(t) for t in totals],
+        F.struct("player_id", (-F.row_number().over(so_far)).alias("newest")).alias("fetch")).where("since IS NOT NULL")
+    # One winner per league and week: bounded by the calendar, however many players there are.
+    flagged = flag_highlight(weeks.withColumn("gain", F.when(F.col("xgoals") > 0, F.col("xgoals"))),
+                             "gain", "fetch", ["league", "season", "week"], "max")
+    return flagged.select("league", "season", "player_id", "fetched_at", "since", "week", *totals, "highlight")
+
+
 def scoring_trend_findings_view(field_players: DataFrame, aliases: DataFrame) -> DataFrame:
     """The highest and lowest scoring season of the whole league and of every club, with a headline.
 
@@ -59,6 +88,11 @@ def player_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     return player_year_over_year_view(Tables(spark, folder).player_xgoals)
 
 
+def weekly_form(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's gains between fetches, with each league's player of the week flagged."""
+    return weekly_form_view(Tables(spark, folder).player_xgoals)
+
+
 def scoring_trend_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Peak and trough seasons of the historical box scores, league-wide and by club."""
     t = Tables(spark, folder)

@@ -36,7 +36,20 @@ SELECT *, xg96_change IS NOT NULL AND row_number() OVER (
   PARTITION BY league, season ORDER BY xg96_change DESC NULLS LAST, player_id) = 1 AS highlight
 FROM c"""
 
+WEEKLY_FORM = """WITH f AS (
+  SELECT DISTINCT ON (player_id, season, fetched_at) * REPLACE (
+    xgoals::DECIMAL(24, 12) AS xgoals, xassists::DECIMAL(24, 12) AS xassists) FROM player_xgoals),
+w AS (SELECT b.league, b.season, b.player_id, b.fetched_at, a.fetched_at AS since,
+             date_trunc('week', b.fetched_at)::DATE AS week, b.minutes - a.minutes AS minutes,
+             (b.xgoals - a.xgoals)::DOUBLE AS xgoals, (b.xassists - a.xassists)::DOUBLE AS xassists,
+             b.goals - a.goals AS goals, b.shots - a.shots AS shots
+      FROM f b ASOF JOIN f a ON a.player_id = b.player_id AND a.season = b.season AND b.fetched_at > a.fetched_at)
+SELECT *, coalesce(xgoals > 0, false) AND row_number() OVER (
+  PARTITION BY league, season, week ORDER BY xgoals DESC NULLS LAST, player_id, fetched_at DESC) = 1 AS highlight
+FROM w"""
+
 QUERIES = {
+    "weekly_form": WEEKLY_FORM,
     "xg_race": XG_RACE,
     "results_against_xg": RESULTS_AGAINST_XG,
     "player_year_over_year": PLAYER_YEAR_OVER_YEAR,
