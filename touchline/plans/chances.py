@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.ranking import flag_highlight
+from touchline.plans.expected import shots_by_match
 from touchline.plans.shots import EVENT_KEY, match_label_view, shot_map_view
 from touchline.storage import run_folder
 from touchline.tables import Tables
@@ -51,14 +52,13 @@ def results_against_xg_view(matches: DataFrame, events: DataFrame) -> DataFrame:
     header = matches.select(*season, "match_id", F.col("home_team.home_team_id").alias("home"),
                             F.col("away_team.away_team_id").alias("away"),
                             (F.col("home_score") - F.col("away_score")).cast("int").alias("goal_diff"))
-    played = header.join(events.select("match_id").distinct(), "match_id", "left_semi")
-    by_team = _team_shots(events).groupBy("match_id", "team_id").agg(F.sum("xg").cast(XG).alias("xg"))
 
     def side(team: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("team_id") == F.col(team), F.col("xg"))), F.lit(0)).cast(XG)
+        own = F.filter("shots", lambda shot: shot["team_id"] == F.col(team))
+        return F.aggregate(own, F.lit(0).cast(XG), lambda total, shot: (total + shot["xg"].cast(XG)).cast(XG))
 
-    sides = (played.join(by_team, "match_id", "left").groupBy(*season, "match_id", "goal_diff")
-             .agg(side("home").alias("home_xg"), side("away").alias("away_xg")))
+    sides = header.join(shots_by_match(events), "match_id").select(
+        *season, "match_id", "goal_diff", side("home").alias("home_xg"), side("away").alias("away_xg"))
     compared = (sides.withColumn("xg_diff", (F.col("home_xg") - F.col("away_xg")).cast(XG))
                 .withColumn("surprise", (F.col("goal_diff") - F.col("xg_diff")).cast(XG)))
     flagged = flag_highlight(compared, "surprise", "match_id", season, "abs")

@@ -57,7 +57,8 @@ def similar_names(searched: DataFrame, known: DataFrame, edits: int) -> DataFram
     """All pairs (name, other, distance) within ``edits`` of two tables of distinct names in column ``name``."""
     left = searched.select("name", F.explode(spelling_keys(F.col("name"), edits)).alias("key"))
     right = known.select(F.col("name").alias("other"), F.explode(spelling_keys(F.col("name"), edits)).alias("key"))
-    pairs = left.join(right, "key").select("name", "other").distinct()
+    # A name has up to 211 keys, which Spark's size estimate doesn't know: unasked, it would broadcast them all.
+    pairs = left.join(right.hint("merge"), "key").select("name", "other").distinct()
     return pairs.withColumn("distance", F.levenshtein("name", "other", edits)).where("distance >= 0")
 
 
