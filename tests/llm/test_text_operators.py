@@ -1,5 +1,6 @@
 """Text operators on small rows made up for the tests, odd ones included."""
 
+import itertools
 import os
 import random
 import re
@@ -153,8 +154,25 @@ def test_pieces_round_trip_and_equal_the_library(spark):
     assert encode_pieces(odd_docs(spark).limit(0)).count() == 0
 
 
-def test_targets_are_capped_and_reshared():
-    assert source_targets({"a": 100, "b": 100, None: 100}) == {"a": 200.0, "b": 250 / 3, None: 500 / 3}
+def _targets(spark, sizes):
+    rows = spark.createDataFrame(list(sizes.items()), "source string, size long")
+    return {r.source: r.target for r in source_targets(rows).collect()}
+
+
+def test_targets_are_capped_and_reshared(spark):
+    assert _targets(spark, {"a": 100, "b": 100, None: 100}) == {"a": 200.0, "b": 250 / 3, None: 500 / 3}
+    assert _targets(spark, {}) == {}
+    rng = random.Random(8)
+    sizes = {name: int(rng.paretovariate(0.7)) for name in [None, "", "é", "日本", "🎉", "Z", *map(str, range(300))]}
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: (3, 1, 2)[i % 3] for i, s in enumerate(order)}
+    wanted, left, open_ = {}, 1.5 * sum(sizes.values()), set(order)
+    while full := [s for s in open_ if left * weight[s] / sum(map(weight.get, open_)) > 2 * sizes[s]]:
+        wanted |= {s: 2 * sizes[s] for s in full}
+        left -= sum(2 * sizes[s] for s in full)
+        open_ -= set(full)
+    wanted |= {s: left * weight[s] / sum(map(weight.get, open_)) for s in open_}
+    assert _targets(spark, sizes) == pytest.approx(wanted)
 
 
 def test_flow_repeats_only_when_fresh_words_are_used_up():
@@ -163,6 +181,47 @@ def test_flow_repeats_only_when_fresh_words_are_used_up():
     assert pattern_flow({("a",): 10}, {"a": 15}) == {("a",): 15}
 
 
+def test_flow_is_as_cheap_as_the_best_of_all_choices():
+    rng = random.Random(6)
+    for _ in range(60):
+        patterns = {p: rng.randrange(1, 4) for p in [("a",), ("b",), ("a", "b"), ("b", "c")]}
+        quotas = {s: rng.randrange(6) for s in "abc"}
+        given = pattern_flow(patterns, quotas)
+        best = None
+        for words in itertools.product(*[range(2 * size + 1) for size in patterns.values()]):
+            a, b, ab, bc = words
+            met = max(min(quotas["a"], a + x) + min(quotas["b"], b + ab - x + y) + min(quotas["c"], bc - y)
+                      for x in range(ab + 1) for y in range(bc + 1))
+            if met == sum(words):  # every word counts towards a quota
+                rank = (-met, sum(max(0, w - size) for w, size in zip(words, patterns.values())))
+                best = min(best or rank, rank)
+        assert best == (-sum(given.values()), sum(max(0, given[p] - size) for p, size in patterns.items()))
+
+
+def test_overlapping_sources_meet_their_targets_together(spark):
+    rng = random.Random(5)
+    sets = [["a"], ["b"], ["a", "b"], ["b", "c"], ["d"], ["d", None], [None], []]
+    rows = [(i, "w " * rng.randrange(1, 9), rng.choice(sets)) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, sources array<string>")
+    sized = mixing_sizes(docs, F.col("sources"), keep=("doc_id",)).cache()
+    got = with_times(sized, mixing_plan(sized)).collect()
+    assert len(got) == 2000 and all(r.times == 0 for r in got if not r.sources) and max(r.times for r in got) <= 2
+    for group in ({"a", "b", "c"}, {"d", None}):
+        own = [r for r in got if r.sources and set(r.sources) <= group]
+        targets = {s: t for r in own for s, t in zip(r.sources, r.targets)}
+        size = sum(r["size"] for r in own)
+        assert abs(sum(r["size"] * r.times for r in own) - min(2 * size, sum(targets.values()))) <= 10
+
+
+def test_a_source_for_every_host(spark):
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("two words").alias("text"),
+                                      F.concat(F.lit("host"), "id").alias("source"))
+    sized = mixing_sizes(docs, F.array("source"), keep=("doc_id",))
+    off = F.abs(F.col("size") * F.col("times") - F.col("targets")[0])
+    rows, furthest = with_times(sized, mixing_plan(sized)).agg(F.count("*"), F.max(off)).first()
+    assert rows == 60_000 and furthest < 1.5  # targets of 4, 5/3 and 10/3 words, in documents of two
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(4)
     rows = [(i, "w " * rng.randrange(1, 60), rng.choice("abc")) for i in range(600)]

@@ -6,60 +6,78 @@ quotas.  A pattern's words can be used again, but each further pass costs more
 than the last, so nothing is repeated while fresh words are left.  The flow
 tells how many words each pattern gives; whole passes take all its documents,
 and what remains takes those whose seeded hash lies below a cut.
+
+Sources that share no documents, not even through others, have nothing to
+route to each other.  Each group of connected sources is therefore a flow of
+its own, and Spark solves these side by side, however many there are.
 """
 
 from __future__ import annotations
 
 from collections import deque
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from touchline.llm.components import connected_components
 from touchline.llm.tables import saved
 
 PASSES = 2  # a document is used at most so often
 SHARE = 1.5  # of all words, in the mix
 WEIGHTS = (3, 1, 2)
-PATTERN_LIMIT = 50_000  # rows of the pattern table that the flow is solved on
+PATTERNS_AT_ONCE = 10_000  # about so many are read together; connected ones always are
 FILLERS = 3  # documents that close the gap between whole documents and a target
 WORD = r"\S+"  # anything but ASCII white space
 
-Pattern = tuple[str | None, ...]
+
+def _numbered(sizes: DataFrame) -> DataFrame:
+    """Add ``place``: the number of each source from 0, in the order of their names, a null name last."""
+    ordered = saved(sizes.orderBy(F.col("source").asc_nulls_last()).withColumn("at", F.monotonically_increasing_id()),
+                    "mixing-sources")
+    part, within = F.shiftright("at", 33), F.col("at").bitwiseAND((1 << 33) - 1)  # as Spark builds these numbers
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = (ordered.groupBy(part.alias("part")).count()  # one row per sorted partition
+              .select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first")))
+    return (ordered.withColumn("part", part).join(firsts, "part")
+            .select("source", "size", (F.col("first") + within).alias("place")))
 
 
-def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
-                   passes: int = PASSES) -> dict[str | None, float]:
+def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
+                   passes: int = PASSES) -> DataFrame:
     """Words wanted from each source: ``share`` of all, by weight, none above ``passes`` times its size.
 
-    Weights go to the sources in the order of their names, repeating, a null
-    name last.  What a full source can't give is shared among the others.
+    Takes rows (source, size) and adds ``place`` and ``target``.  Weights go to
+    the sources in the order of their names, repeating, a null name last.  What
+    a full source can't give is shared among the others.
     """
-    order = sorted(sizes, key=lambda s: (s is None, s or ""))
-    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
-    targets, left, open_ = {}, share * sum(sizes.values()), order
-    while open_:
-        scale = left / sum(weight[s] for s in open_)
-        full = [s for s in open_ if scale * weight[s] > passes * sizes[s]]
-        if not full:
-            return targets | {s: scale * weight[s] for s in open_}
-        for s in full:
-            targets[s] = float(passes * sizes[s])
-            left -= targets[s]
-        open_ = [s for s in open_ if s not in targets]
-    return targets
-
-
-def pattern_flow(patterns: dict[Pattern, int], quotas: dict[str | None, int], passes: int = PASSES) -> dict[Pattern, int]:
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("place") % len(weights) + 1).cast("int"))
+    weighed = saved(_numbered(sizes).withColumn("weight", weight), "mixing-weights")
+    most = passes * F.col("size")
+    scale, known = 0.0, None
+    while True:  # each step raises the scale, until no further source is full
+        full = F.col("weight") * scale > most
+        step = weighed.agg(F.count_if(full).alias("full"), F.sum("size").alias("size"), F.sum(F.when(full, most)).alias("given"),
+                           F.sum(F.when(~full, F.col("weight"))).alias("weight")).first()
+        if step.full == known or not step.weight:
+            break
+        scale, known = (share * step["size"] - (step.given or 0)) / step.weight, step.full
+    return weighed.withColumn("target", F.least(F.col("weight") * scale, most.cast("double"))).drop("weight")
+
+
+def pattern_flow(patterns: dict[tuple, int], quotas: dict, passes: int = PASSES) -> dict[tuple, int]:
     """Words that each pattern gives so that the quotas are met at the least cost of repetition.
 
-    Successive shortest paths over start -> pattern (one edge per pass, dearer
-    each time) -> sources of the pattern -> end.
+    Shortest paths over start -> pattern (one edge per pass, dearer each time)
+    -> sources of the pattern -> end.  Each search serves all paths of the
+    least cost and length at once, so few searches are needed.
     """
     ends: list[int] = []
     room: list[int] = []
     cost: list[int] = []
     edges: list[list[int]] = []
+    dear = 4 * (len(patterns) + len(quotas) + 2)  # more than the steps of any path
 
     def node() -> int:
         edges.append([])
@@ -70,13 +88,13 @@ def pattern_flow(patterns: dict[Pattern, int], quotas: dict[str | None, int], pa
             edges[tail].append(len(ends))
             ends.append(head)
             room.append(free)
-            cost.append(sign * price)
+            cost.append(sign * price * dear + 1)
 
     start, end = node(), node()
     source = {s: node() for s in quotas}
     for s, quota in quotas.items():
         edge(source[s], end, quota, 0)
-    gives: dict[Pattern, list[int]] = {}
+    gives: dict[tuple, list[int]] = {}
     for pattern, size in patterns.items():
         here = node()
         gives[pattern] = []
@@ -86,27 +104,37 @@ def pattern_flow(patterns: dict[Pattern, int], quotas: dict[str | None, int], pa
         for s in pattern:
             edge(here, source[s], passes * size, 0)
     while True:
-        distance, by, queue, waiting = {start: 0}, {}, deque([start]), {start}
+        distance, queue, waiting = {start: 0}, deque([start]), {start}
         while queue:
             at = queue.popleft()
             waiting.discard(at)
             for e in edges[at]:
                 further = distance[at] + cost[e]
                 if room[e] and further < distance.get(ends[e], further + 1):
-                    distance[ends[e]], by[ends[e]] = further, e
+                    distance[ends[e]] = further
                     if ends[e] not in waiting:
                         waiting.add(ends[e])
                         queue.append(ends[e])
         if end not in distance:
             return {p: sum(room[e ^ 1] for e in own) for p, own in gives.items()}
-        path, at = [], end
-        while at != start:
-            path.append(by[at])
-            at = ends[by[at] ^ 1]
-        words = min(room[e] for e in path)
-        for e in path:
-            room[e] -= words
-            room[e ^ 1] += words
+        tried, path, at = [0] * len(edges), [], start
+        while at != start or tried[start] < len(edges[start]):
+            if at == end:
+                words = min(room[e] for e in path)
+                for e in path:
+                    room[e] -= words
+                    room[e ^ 1] += words
+                path, at = [], start
+            elif tried[at] == len(edges[at]):  # nothing leads on from here
+                at = ends[path.pop() ^ 1]
+                tried[at] += 1
+            else:
+                e = edges[at][tried[at]]
+                if room[e] and distance.get(ends[e]) == distance[at] + cost[e]:
+                    path.append(e)
+                    at = ends[e]
+                else:
+                    tried[at] += 1
 
 
 def mixing_sizes(docs: DataFrame, sources: Column, keep: tuple[str, ...] = (), text_col: str = "text",
@@ -117,43 +145,71 @@ def mixing_sizes(docs: DataFrame, sources: Column, keep: tuple[str, ...] = (), t
     standing for an unnamed one.  A null text has size 0.  ``key`` is the seeded
     hash in whose order documents are taken.
     """
-    return docs.select(*keep, F.coalesce(sources.cast("array<string>"), F.array().cast("array<string>")).alias("sources"),
+    return docs.select(*keep, F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array().cast("array<string>"))).alias("sources"),
                        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                        F.xxhash64(F.lit(seed), id_col, text_col).alias("key"))
 
 
+def _routed(patterns: DataFrame, weights: tuple[float, ...], share: float, passes: int) -> DataFrame:
+    """For each pattern (sources, size): ``whole`` passes, the ``rest`` in words, ``source_sizes`` and ``targets``."""
+    members = patterns.select("sources", F.col("size").alias("words"), F.posexplode("sources").alias("nth", "source"))
+    targets = saved(source_targets(members.groupBy("source").agg(F.sum("words").alias("size")), weights, share, passes),
+                    "mixing-targets")
+    member = F.struct("nth", "place", "size", "target")
+    known = saved(members.withColumnRenamed("source", "name").join(targets, F.col("name").eqNullSafe(F.col("source")))
+                  .groupBy("sources").agg(F.first("words").alias("words"), F.array_sort(F.collect_list(member)).alias("members"))
+                  .select("sources", "words", F.col("members.place").alias("places"), F.col("members.size").alias("source_sizes"),
+                          F.col("members.target").alias("targets")), "mixing-patterns")
+    first = F.col("places")[0]
+    overlaps = known.where(F.size("places") > 1)
+    if overlaps.isEmpty():
+        grouped = known.withColumn("root", first)
+    else:
+        links = overlaps.select(first.alias("a"), F.explode("places").alias("b")).distinct()
+        roots = connected_components(links, "a", "b")
+        grouped = known.join(roots, first == F.col("node"), "left").withColumn("root", F.coalesce("root", first)).drop("node")
+
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        flows: dict[int, tuple[dict, dict]] = {}
+        for root, places, words, wanted in zip(rows["root"], rows["places"], rows["words"], rows["targets"]):
+            patterns, quotas = flows.setdefault(root, ({}, {}))
+            patterns[tuple(places)] = int(words)
+            quotas.update(zip(places, map(round, wanted)))
+        given = {pattern: divmod(taken, patterns[pattern]) if taken else (0, 0) for patterns, quotas in flows.values()
+                 for pattern, taken in pattern_flow(patterns, quotas, passes).items()}
+        whole, rest = zip(*[given[tuple(places)] for places in rows["places"]])
+        return rows[["sources", "source_sizes", "targets"]].assign(whole=whole, rest=rest)
+
+    tasks = known.count() // PATTERNS_AT_ONCE + 1
+    return grouped.groupBy(F.pmod(F.xxhash64("root"), F.lit(tasks))).applyInPandas(
+        solve, "sources array<string>, source_sizes array<long>, targets array<double>, whole int, rest long")
+
+
 def mixing_plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
                 passes: int = PASSES) -> DataFrame:
     """How often to take each document: one row per membership pattern.
 
     ``sized`` comes from ``mixing_sizes`` and is read several times.  A document is
     taken ``whole`` times, and once more if its key comes before ``cut`` in its
-    pattern's hash range.  More than ``PATTERN_LIMIT`` patterns are an error.
+    pattern's hash range.  Any number of sources and patterns will do: Spark
+    broadcasts the plan while it is small and merges it with the documents
+    otherwise.  One group of connected sources is solved in one task, which
+    holds its patterns, never its documents.
     """
-    spark = sized.sparkSession
-    rows = sized.groupBy("sources").agg(F.sum("size").alias("size")).limit(PATTERN_LIMIT + 1).collect()
-    if len(rows) > PATTERN_LIMIT:
-        raise ValueError(f"more than {PATTERN_LIMIT} membership patterns; mix by coarser sources")
-    patterns = {tuple(r.sources or ()): r.size for r in rows}
-    sizes: dict[str | None, int] = {}
-    for pattern, size in patterns.items():
-        for s in pattern:
-            sizes[s] = sizes.get(s, 0) + size
-    targets = source_targets(sizes, weights, share, passes) if sizes else {}
-    given = pattern_flow(patterns, {s: round(t) for s, t in targets.items()}, passes)
-    plan = [(list(p), given[p] // size if size else 0, given[p] % size if size else 0, [sizes[s] for s in p],
-             [targets[s] for s in p]) for p, size in patterns.items()]
-    plan = spark.createDataFrame(plan, "sources array<string>, whole int, rest long, source_sizes array<long>, "
-                                       "targets array<double>")
+    patterns = saved(sized.groupBy("sources").agg(F.sum("size").alias("size")), "mixing-patterns")
+    none = patterns.where(F.size("sources") == 0).select(
+        "sources", F.array().cast("array<long>").alias("source_sizes"), F.array().cast("array<double>").alias("targets"),
+        F.lit(0).alias("whole"), F.lit(0).cast("long").alias("rest"))
+    plan = saved(_routed(patterns, weights, share, passes).unionByName(none), "mixing-plan")
     # The cut: first the slice of the hash range in which the rest is reached, then the document within it.
     part = F.shiftrightunsigned("key", 52)  # 4,096 slices
     slices = saved(sized.groupBy("sources", part.alias("slice")).agg(F.sum("size").alias("words")), "mixing-slices")
     below = Window.partitionBy("sources").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    reached = (slices.withColumn("before", F.coalesce(F.sum("words").over(below), F.lit(0)))
-               .join(F.broadcast(plan.select("sources", "rest")), "sources")
-               .where("before < rest and rest <= before + words").select("sources", "slice", "before", "rest"))
+    reached = saved(slices.withColumn("before", F.coalesce(F.sum("words").over(below), F.lit(0)))
+                    .join(plan.select("sources", "rest"), "sources")
+                    .where("before < rest and rest <= before + words").select("sources", "slice", "before", "rest"), "mixing-reached")
     order = Window.partitionBy("sources").orderBy("key").rangeBetween(Window.unboundedPreceding, 0)
-    within = (sized.withColumn("slice", part).join(F.broadcast(reached), ["sources", "slice"])
+    within = (sized.withColumn("slice", part).join(reached, ["sources", "slice"])
               .withColumn("reach", F.col("before") + F.sum("size").over(order)))
     fits = F.col("reach") <= F.col("rest")
     cuts = within.groupBy("sources", "slice").agg(
@@ -163,7 +219,7 @@ def mixing_plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: f
     # The next document would go beyond the rest; those that fit the gap best take its place.
     for _ in range(FILLERS):
         plan = saved(plan, "mixing-plan")
-        open_ = sized.join(F.broadcast(plan.where("gap > 0")), "sources").where(~_extra() & (F.col("size") < 2 * F.col("gap")))
+        open_ = sized.join(plan.where("gap > 0"), "sources").where(~_extra() & (F.col("size") < 2 * F.col("gap")))
         best = open_.groupBy("sources").agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "key", "size")).alias("best"))
         plan = (plan.join(best, "sources", "left")
                 .withColumn("fillers", F.when(F.col("best").isNotNull(), F.concat("fillers", F.array("best.key")))
@@ -186,5 +242,5 @@ def with_times(sized: DataFrame, plan: DataFrame) -> DataFrame:
     source comes as near its target as single documents allow.  Documents without words
     count for nothing; those without sources are taken no times.
     """
-    return (sized.join(F.broadcast(plan), "sources")
+    return (sized.join(plan, "sources")
             .withColumn("times", F.col("whole") + F.when(_extra(), 1).otherwise(0)).drop("whole", "slice", "cut", "fillers"))
