@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.fingerprints import edited_likeness, fingerprint, likeness
 from touchline.llm.language_id import fit_language_model, identify_languages
-from touchline.llm.license_scan import scan_licenses
+from touchline.llm.license_scan import PASSAGES, STATEMENTS, Template, may_match, scan_licenses
 from touchline.llm.line_dedup import drop_boilerplate
 from touchline.llm.mixing import mixing_plan, mixing_sizes, pattern_flow, source_targets, with_times
 from touchline.llm.piece_codec import PieceTransducer, encode_pieces, load_pieces
@@ -131,6 +131,30 @@ def test_license_texts_are_known_without_their_headings(spark):
     assert all(r.licenses.labels == r.expected for r in scan_licenses(df).collect())
 
 
+def test_license_labels_equal_brute_force(spark):
+    templates = tuple(t for t in STATEMENTS + PASSAGES if not t.phrase)
+    half, rng, texts = max(len(t.words) for t in templates), random.Random(9), []
+    for _ in range(150):  # made-up texts: clauses with words left out, in any order, between other words
+        words = [f"w{rng.randrange(50)}" for _ in range(rng.randrange(120))]
+        for t in rng.sample(templates, 2):
+            part = rng.sample(t.words, round(len(t.words) * rng.choice([0.7, 0.85, 0.95, 1])))
+            at = rng.randrange(len(words) + 1)
+            words[at:at] = part
+        texts.append(words)
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id int, text string")
+    got = {r.doc_id: r.licenses.labels for r in scan_licenses(df, phrases=(), statements=templates).collect()}
+    for i, words in enumerate(texts):
+        blocks = [set(words[n:n + 2 * half]) for n in range(0, len(words), half)]
+        assert got[i] == sorted(t.label for t in templates if any(len(b & set(t.words)) >= t.needed for b in blocks))
+
+
+def test_blocks_with_too_few_words_after_the_first_common_one_are_left_out(spark):
+    template, rank = Template("x", "c d e f", part=0.75), {w: i for i, w in enumerate("abcdefg")}
+    blocks = [("all", "cdef"), ("enough", "adef"), ("late", "abdf"), ("no prefix", "abef"), ("short", "cd"), ("none", "")]
+    df = spark.createDataFrame([(name, [rank[w] for w in words]) for name, words in blocks], "name string, ranks array<int>")
+    assert [r.name for r in df.where(may_match(F.col("ranks"), template, rank)).collect()] == ["all", "enough"]
+
+
 def test_boilerplate_goes_only_where_it_is_common(spark):
     rows = [(i, f"own {i}\nmenu\nshared\n", "a") for i in range(20)] + [(i, f"own {i}\nother {i}", "b") for i in range(20, 60)]
     rows += [(90, "menu\nown", "b"), (91, None, "a"), (92, "menu", None)] + [(100 + i, "mirrored page", "b") for i in range(30)]

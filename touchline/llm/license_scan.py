@@ -6,9 +6,9 @@ the corpus hold them, rarest first.  Then
 
 - *prefix filter*: a matching block holds one of a template's first few words,
   so texts and blocks without any of these are never looked at;
-- *length filter*: a block needs as many different words as must match;
-- *positional filter*: a block whose first common word stands late in the
-  template's order has too few words left to match;
+- *length filter*: a block needs as many different template words as must match;
+- *positional filter*: of the block's words in the same order, too few may be
+  left from the first common one on, since those before it can't match;
 
 and what remains is compared word by word.  Blocks are runs of words that
 overlap by half, so every run as long as the longest template lies in one.
@@ -58,16 +58,26 @@ STATEMENTS = (Template("gpl-notice", "work is licensed under the gnu general pub
               Template("cc-by-nc-notice", "licensed under cc by nc", part=1.0),
               Template("mit-notice", "released under the mit license", part=1.0),
               Template("rights-reserved", "all rights reserved", phrase=True))
-# Passages by which a license's own text is known where nothing names it.
-PASSAGES = (Template("mit-text", "obtaining a copy of this software and associated documentation files", part=0.9),
-            Template("bsd-text", "redistributions of source code must retain the above copyright notice", part=0.9),
-            Template("isc-text", "software for any purpose with or without fee is hereby", part=0.9),
-            Template("apache-text", "each contributor hereby grants to you a perpetual worldwide non", part=0.9),
-            Template("gpl-text", "designed to take away your freedom to share and change", part=0.9),
-            Template("mpl-text", "source code form of the covered software is governed by", part=0.9),
-            Template("cc-text", "exercising the licensed rights defined below you accept and agree", part=0.9),
-            Template("cc0-text", "fully permanently irrevocably and unconditionally waives abandons and surrenders", part=0.9),
-            Template("unlicense-text", "is free and unencumbered software released into the public domain", part=0.9))
+# Clauses by which a license's own text is known where nothing names it.
+PASSAGES = (
+    Template("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
+             "associated documentation files the software to deal in the software", part=0.9),
+    Template("bsd-text", "redistributions of source code must retain the above copyright notice this list of conditions and "
+             "the following disclaimer", part=0.9),
+    Template("isc-text", "permission to use copy modify and or distribute this software for any purpose with or without fee "
+             "is hereby granted provided that the above copyright notice and this permission notice appear in all copies", part=0.9),
+    Template("apache-text", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free "
+             "irrevocable copyright license to reproduce prepare derivative works of", part=0.9),
+    Template("gpl-text", "licenses for most software are designed to take away your freedom to share and change by contrast the "
+             "gnu general public license is intended to guarantee your freedom", part=0.9),
+    Template("mpl-text", "all distribution of covered software in source code form including any modifications that you create "
+             "or to which you contribute must be under the terms of this license", part=0.9),
+    Template("cc-text", "by exercising the licensed rights defined below you accept and agree to be bound by the terms and "
+             "conditions of this creative commons", part=0.9),
+    Template("cc0-text", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and "
+             "surrenders all of affirmer s copyright and related rights", part=0.9),
+    Template("unlicense-text", "this is free and unencumbered software released into the public domain anyone is free to copy "
+             "modify publish use compile sell or distribute this software", part=0.9))
 
 
 def _lower(text: str | Column) -> Column:
@@ -91,21 +101,24 @@ def _strings(values: list[str]) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
 
-def _matching_blocks(blocks: Column, template: Template, rank: dict[str, int]) -> Column:
-    """The blocks that hold enough of a template's words."""
-    ordered = sorted(set(template.words), key=rank.__getitem__)
-    prefix = ordered[:len(ordered) - template.needed + 1]
+def _template_ranks(template: Template, rank: dict[str, int]) -> tuple[list[int], list[int]]:
+    """Ranks of a template's words, rarest first, and those of its prefix: a match holds one of these."""
+    ordered = sorted({rank[w] for w in template.words})
+    return ordered, ordered[:len(ordered) - template.needed + 1]
+
 
-    def matches(block: Column) -> Column:
-        # The first prefix word in the block tells how many words can still match.
-        enough_left = F.lit(False)
-        for position, word in enumerate(prefix):
-            if len(ordered) - position >= template.needed:
-                enough_left = enough_left | F.array_contains(block["words"], word)
-        return (enough_left & (F.size(block["words"]) >= template.needed)
-                & (F.size(F.array_intersect(block["words"], _strings(ordered))) >= template.needed))
+def may_match(ranks: Column, template: Template, rank: dict[str, int]) -> Column:
+    """Whether a block passes the prefix, length and positional filters, given its sorted ranks; null is no."""
+    prefix = F.array(*[F.lit(r) for r in _template_ranks(template, rank)[1]])
+    first = F.array_position(ranks, F.array_min(F.array_intersect(ranks, prefix)))  # from 1
+    return (F.size(ranks) >= template.needed) & (F.size(ranks) - first + 1 >= template.needed)
 
-    return F.filter(blocks, matches)
+
+def _matching_blocks(blocks: Column, template: Template, rank: dict[str, int]) -> Column:
+    """The blocks that hold enough of a template's words."""
+    ordered = F.array(*[F.lit(r) for r in _template_ranks(template, rank)[0]])
+    return F.filter(blocks, lambda b: may_match(b["ranks"], template, rank)
+                    & (F.size(F.array_intersect(b["ranks"], ordered)) >= template.needed))
 
 
 def scan_licenses(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES,
@@ -139,8 +152,11 @@ def scan_licenses(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES,
         "words", lambda w, i: F.when(w.isin(*sorted(rarest)), F.array(F.floor(i / half), F.greatest(F.floor(i / half) - 1, F.lit(0))))),
         lambda a: a.isNotNull())))
     rows = rows.withColumn("starts", F.transform(halves, lambda n: (n * half).cast("int")))
-    rows = rows.withColumn("blocks", F.transform("starts", lambda n: F.struct(
-        n.alias("start"), F.array_distinct(F.slice("words", n + 1, F.lit(2 * half))).alias("words"))))
+    # Of a block's words, only those of any template can match; they are kept as ranks, rarest first.
+    known = _strings(sorted(rank, key=rank.__getitem__))
+    ranks = lambda n: F.array_sort(F.transform(F.array_intersect(F.slice("words", n + 1, F.lit(2 * half)), known),
+                                               lambda w: (F.array_position(known, w) - 1).cast("int")))
+    rows = rows.withColumn("blocks", F.transform("starts", lambda n: F.struct(n.alias("start"), ranks(n).alias("ranks"))))
 
     def places(template: Template) -> Column:
         length = len(template.words)
@@ -150,14 +166,16 @@ def scan_licenses(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES,
         return F.transform(found, lambda i: F.struct(F.lit(template.label).alias("label"), i.cast("long").alias("word")))
 
     part = F.greatest(F.lit(0.0), *[F.coalesce(F.array_max(F.transform("blocks", lambda b: F.size(
-        F.array_intersect(b["words"], _strings(sorted(set(t.words))))) / len(set(t.words)))), F.lit(0.0)) for t in templates])
+        F.array_intersect(b["ranks"], F.array(*[F.lit(r) for r in _template_ranks(t, rank)[0]]))) / len(set(t.words)))), F.lit(0.0))
+        for t in templates])
     found = lambda t: places(t) if t.phrase else _matching_blocks(F.col("blocks"), t, rank)
     said = F.flatten(F.array(*[F.when(F.size(found(t)) > 0, F.array(F.lit(t.label))).otherwise(none)
                                for t in statements])) if statements else none
     some = F.size("blocks") > 0
+    nowhere = F.array().cast("array<struct<label:string,word:bigint>>")
     rows = rows.select("_row", "n_words",
-                       F.when(some, F.concat(*[places(t) for t in phrases])).alias("places"),
+                       F.when(some, F.concat(nowhere, *[places(t) for t in phrases])).alias("places"),
                        F.when(some, said).alias("said"), F.when(some, part).otherwise(0.0).alias("score"))
-    places_ = F.coalesce("places", F.array().cast("array<struct<label:string,word:bigint>>"))
+    places_ = F.coalesce("places", nowhere)
     labels = F.array_sort(F.array_distinct(F.concat(F.transform(places_, lambda p: p["label"]), F.coalesce("said", none))))
     return rows.select(*names, F.struct("n_words", places_.alias("places"), labels.alias("labels"), "score").alias("licenses"))
