@@ -55,3 +55,23 @@ def test_empty_table_and_null_ids(spark):
     got = sorted((tuple(r) for r in near_duplicate_vectors(df).collect()), key=str)
     assert got == [(4, 1, 4, True), (None, 0, None, True), (None, 1, 4, False)]
     assert near_duplicate_vectors(df.limit(0)).count() == 0
+
+
+def test_vectors_are_not_copied_for_every_comparison(spark, monkeypatch, tmp_path):
+    """Rows shuffled grow with the vectors, however many blocks they are compared with."""
+    monkeypatch.setattr(vector_dedup, "LIST_ROWS", 20)
+    monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", 20)
+    rng = np.random.default_rng(5)
+    rows = [(i, v, 1) for i, v in enumerate(rng.normal(size=(800, 12)).astype(np.float32).tolist())]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    plans = []
+    keep = vector_dedup.saved
+
+    def watched(part, name):
+        plans.append((name, part._jdf.queryExecution().executedPlan().toString()))
+        return keep(part, name)
+
+    monkeypatch.setattr(vector_dedup, "saved", watched)
+    assert near_duplicate_vectors(df).count() == 800
+    comparison = dict(plans)["vector-links"]
+    assert "MapInArrow" in comparison and "Exchange hash" not in comparison and "Exchange range" not in comparison

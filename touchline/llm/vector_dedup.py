@@ -6,14 +6,15 @@ the length of what the codes leave out.  A query reads its distances to all
 entries of a list from small lookup tables, keeps those that could be near
 enough given that length, and compares these by exact cosine.
 
-A query visits every list that can hold a vector within the threshold: a
-neighbour lies in another list's cell only if the plane halfway between the
-two centroids is no further away than the threshold distance.  So no link is
-lost to the index; its training sample only decides how much work is saved.
-
-Equal vectors are one node with a count.  Large lists are cut into blocks and
-compared block against block in separate tasks, each of which returns link
-counts and a forest of its links, never all pairs.
+Lists are stored as packed blocks, each vector once.  Every two blocks of a label
+then meet by a join that reads the stored blocks again and again instead of
+copying vectors to where they are compared: disk grows with the vectors, not with
+the pairs of blocks.  A block's centre and radius tell which vectors of another
+block can have a neighbour in it.  So no link is lost to the index; its training
+sample only decides how much work is saved.
+
+Equal vectors are one node with a count.  A comparison returns link counts and a
+forest of its links, never all pairs.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from touchline.llm.tables import saved
 
 THRESHOLD = 0.93
 TRAINING_ROWS = 20_000  # the index is fitted on at most so many vectors
-LIST_ROWS = 1_000  # vectors per inverted list aimed at
-BLOCK_ROWS = 2_000  # of a list, compared in one task
+LIST_ROWS = 4_000  # vectors of one label per inverted list aimed at
+BLOCK_ROWS = 4_000  # vectors of a list stored and compared together, at most
 SUBSPACES = 8
 CODEWORDS = 64
 
@@ -75,13 +76,10 @@ class VectorIndex:
         cuts = [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
         return cls(centroids, [_centres(residuals[:, c], CODEWORDS) for c in cuts], cuts)
 
-    def place(self, x: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's list, and a mask of the lists that can hold a vector within ``reach``."""
-        to_all = _square_distances(x, self.centroids)
-        own = to_all.argmin(1)
-        between = np.sqrt(_square_distances(self.centroids, self.centroids))
-        beyond = to_all - to_all[np.arange(len(x)), own][:, None]
-        return own, beyond <= 2 * reach * between[own] + 1e-9
+    def place(self, x: np.ndarray) -> np.ndarray:
+        """Each vector's list."""
+        return np.concatenate([_square_distances(part, self.centroids).argmin(1)
+                               for part in np.array_split(x, -(-len(x) // 2000))]).astype(np.int32)
 
     def encode(self, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes per subspace, and the length of what they leave out."""
@@ -103,54 +101,92 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _filed(models: dict[int, VectorIndex], reach: float):
-    """(node, width, vector) -> the same with its list and the lists to search."""
+def _listed(models: dict[int, VectorIndex]):
+    """Add its list to every vector."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             widths = batch.column("width").to_numpy()
-            own, probes = np.zeros(len(widths), np.int32), [None] * len(widths)
+            own = np.zeros(len(widths), np.int32)
             for width in np.unique(widths):
                 rows = np.flatnonzero(widths == width)
-                for part in np.array_split(rows, -(-len(rows) // 2000)):
-                    lists, near = models[int(width)].place(_unit(_matrix(batch.column("vector").take(pa.array(part)))), reach)
-                    own[part] = lists
-                    for row, mask in zip(part, near):
-                        probes[row] = np.flatnonzero(mask).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(own), pa.array(probes, pa.list_(pa.int32()))],
-                names=[*batch.schema.names, "list", "probes"])
+                own[rows] = models[int(width)].place(_unit(_matrix(batch.column("vector").take(pa.array(rows)))))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own)], names=[*batch.schema.names, "list"])
     return run
 
 
-def _compared(models: dict[int, VectorIndex], threshold: float, reach: float):
-    """One block of a list's entries against one block of queries: link counts and a forest of the links."""
-    def run(rows: pa.Table) -> pa.Table:
-        model = models[rows.column("width")[0].as_py()]
-        centroid = model.centroids[rows.column("list")[0].as_py()]
-        asks = rows.column("asks").to_numpy().astype(bool)
-        nodes, copies = rows.column("node").to_numpy(), rows.column("copies").to_numpy()
-        x = _unit(_matrix(rows.column("vector")))
-        entries = np.flatnonzero(~asks)
-        codes, left_out = model.encode(x[entries] - centroid)
-        out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        all_queries = np.flatnonzero(asks)
-        for queries in np.array_split(all_queries, max(1, -(-len(all_queries) // 1000))):
+_BLOCK = "width int, list int, block long, nodes binary, copies binary, vectors binary"
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Vectors sorted by label, width and list -> one row per block, named by its first node."""
+    def pack(rows: pa.Table) -> pa.RecordBatch:
+        nodes = rows.column("node").to_numpy()
+        vectors = rows.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        first = rows.slice(0, 1)
+        return pa.RecordBatch.from_arrays(
+            [*(first.column(c).combine_chunks() for c in ("label", "width", "list")), pa.array([nodes[0]], pa.int64()),
+             *(pa.array([part.tobytes()], pa.binary()) for part in (nodes, rows.column("copies").to_numpy(), vectors))],
+            names=["label", "width", "list", "block", "nodes", "copies", "vectors"])
+
+    held, place = [], None
+    for batch in batches:
+        places = list(zip(*(batch.column(c).to_pylist() for c in ("label", "width", "list"))))
+        start = 0
+        while start < len(places):
+            if places[start] != place or sum(map(len, held)) >= BLOCK_ROWS:
+                if held:
+                    yield pack(pa.Table.from_batches(held))
+                held, place = [], places[start]
+            end, last = start, min(len(places), start + BLOCK_ROWS - sum(map(len, held)))
+            while end < last and places[end] == place:
+                end += 1
+            held.append(batch.slice(start, end - start))
+            start = end
+    if held:
+        yield pack(pa.Table.from_batches(held))
+
+
+def _compared(models: dict[int, VectorIndex], threshold: float, reach: float, kind: str):
+    """Two blocks of a label: link counts and a forest of the links between them."""
+    def block(row: dict, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        vectors = np.frombuffer(row[f"{side}_vectors"], np.float32 if kind == "float" else np.float64).astype(np.float64).reshape(-1, row["width"])
+        return np.frombuffer(row[f"{side}_nodes"], np.int64), np.frombuffer(row[f"{side}_copies"], np.int64), _unit(vectors)
+
+    def links(row: dict) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        model, same = models[row["width"]], row["a_block"] == row["b_block"]
+        nodes, copies, x = block(row, "a")
+        other_nodes, other_copies, y = block(row, "b")
+        middle = y.mean(0, keepdims=True)
+        radius = np.sqrt(_square_distances(y, middle).max())
+        asking = np.flatnonzero(np.sqrt(_square_distances(x, middle)[:, 0]) <= radius + reach + 1e-7)
+        if not len(asking):
+            return
+        centroid = model.centroids[row["b_list"]]
+        codes, left_out = model.encode(y - centroid)
+        for queries in np.array_split(asking, -(-len(asking) // 1000)):
             near = model.distances(x[queries] - centroid, codes) - left_out <= reach + 1e-7
-            near &= nodes[queries][:, None] != nodes[entries][None]
+            if same:
+                near[np.arange(len(queries)), queries] = False
             some_q, some_e = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
             if not len(some_q):
                 continue
-            linked = near[np.ix_(some_q, some_e)] & (x[queries[some_q]] @ x[entries[some_e]].T >= threshold)
+            linked = near[np.ix_(some_q, some_e)] & (x[queries[some_q]] @ y[some_e].T >= threshold)
             keep_q, keep_e = linked.any(1), linked.any(0)
             if not keep_q.any():
                 continue
             linked = linked[np.ix_(keep_q, keep_e)]
-            q, e = queries[some_q[keep_q]], entries[some_e[keep_e]]
+            q, e = queries[some_q[keep_q]], some_e[keep_e]
             row_of, column_of = forest(linked)
-            out.append((nodes[q], linked @ copies[e], nodes[e][row_of]))
-            out.append((nodes[e], np.zeros(len(e), np.int64), nodes[e][column_of]))
-        columns = [np.concatenate(c) for c in zip(*out)] if out else [np.empty(0, np.int64)] * 3
-        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["node", "links", "root"])
+            yield nodes[q], linked @ other_copies[e], other_nodes[e][row_of]
+            # Within one block every vector asks for itself.
+            back = np.zeros(len(e), np.int64) if same else copies[q] @ linked
+            yield other_nodes[e], back, other_nodes[e][column_of]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                for found in links(batch.slice(i, 1).to_pylist()[0]):
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], names=["node", "links", "root"])
     return run
 
 
@@ -172,37 +208,29 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
               & F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
               & F.exists(vector, lambda v: v != 0))
     # Adding zero turns -0.0 into 0.0, so that equal vectors have equal keys.
+    kind = "float" if vectors.schema[vector_col].dataType.elementType.simpleString() == "float" else "double"
     rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"),
-                          F.transform(vector_col, lambda v: v.cast("double") + F.lit(0.0)).alias("vector"))
-    rows = saved(rows.withColumn("node", F.when(F.coalesce(usable, F.lit(False)), F.xxhash64("label", "vector"))),
-                 "vector-rows")
+                          F.transform(vector_col, lambda v: v.cast(kind) + F.lit(0.0).cast(kind)).alias("vector"))
+    rows = rows.withColumn("node", F.when(F.coalesce(usable, F.lit(False)), F.xxhash64("label", "vector")))
     nodes = saved(rows.where("node is not null").groupBy("node", "label", "vector").agg(F.count("*").alias("copies"))
                   .withColumn("width", F.size("vector")), "vector-nodes")
+    rows = saved(rows.select("id", "node"), "vector-rows")
     models = {}
-    for width, n in nodes.groupBy("width").count().collect():
+    largest = nodes.groupBy("width", "label").count().groupBy("width").agg(F.max("count"))
+    for width, n in largest.collect():
         sample = (nodes.where(F.col("width") == width).orderBy(F.xxhash64("node"), "node")
                   .limit(TRAINING_ROWS).select("vector").toArrow())
         models[width] = VectorIndex.fit(_matrix(sample.column("vector")), int(min(2000, max(1, n // LIST_ROWS))))
     label_type = nodes.schema["label"].dataType.simpleString()
-    filed = saved(nodes.mapInArrow(_filed(models, reach), f"node long, label {label_type}, vector array<double>, "
-                                                          "copies long, width int, list int, probes array<int>"),
-                  "vector-lists")
-    place = ["label", "width", "list"]
-    blocks = filed.groupBy(*place).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("entry_blocks"))
-    asked = filed.withColumn("list", F.explode("probes"))
-    blocks = saved(blocks.join(asked.groupBy(*place).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int")
-                                                         .alias("query_blocks")), place), "vector-blocks")
-    slot = F.xxhash64("node", F.lit(1))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    common = [*place, "node", "copies", "vector"]
-    entries = (filed.join(blocks, place).withColumn("entry_block", F.pmod(slot, "entry_blocks").cast("int"))
-               .withColumn("query_block", every("query_blocks")))
-    queries = (asked.join(blocks, place).withColumn("query_block", F.pmod(slot, "query_blocks").cast("int"))
-               .withColumn("entry_block", every("entry_blocks")))
-    together = (entries.select(*common, "entry_block", "query_block", F.lit(False).alias("asks"))
-                .unionByName(queries.select(*common, "entry_block", "query_block", F.lit(True).alias("asks"))))
-    found = saved(together.groupBy(*place, "entry_block", "query_block")
-                  .applyInArrow(_compared(models, threshold, reach), "node long, links long, root long"), "vector-links")
+    place = ["label", "width", "list", "node"]
+    listed = nodes.mapInArrow(_listed(models), f"node long, label {label_type}, vector array<{kind}>, copies long, width int, list int")
+    blocks = saved(listed.repartitionByRange(*place).sortWithinPartitions(*place)
+                   .mapInArrow(_packed, f"label {label_type}, {_BLOCK}"), "vector-blocks")
+    sides = [blocks.select("label", "width", *[F.col(c).alias(f"{side}_{c}") for c in blocks.columns[2:]]) for side in "ab"]
+    # Every two stored blocks are read where they meet; other joins would first copy them there.
+    pairs = sides[0].join(sides[1].hint("shuffle_replicate_nl"), ["label", "width"]).where("a_block <= b_block")
+    found = saved(pairs.drop("label").mapInArrow(_compared(models, threshold, reach, kind), "node long, links long, root long"),
+                  "vector-links")
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = smallest_ids(rows, found, "node", "root")
     about = nodes.select("node", "copies").join(counts, "node", "left").join(named, "node")
