@@ -15,7 +15,7 @@ from collections import deque
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.sinks.workbooks import workbook_bytes
+from touchline.sinks.workbooks import workbook_bytes, write_workbook
 from touchline.sinks.files import read_csv, read_json, write_csv, write_json
 from touchline.sinks.history import read_history, retain_newest, snapshot_changes, write_snapshot, write_version
 from touchline.sinks.layout import write_partitions
@@ -255,3 +255,9 @@ def test_a_long_workbook_is_read_row_by_row():
     book = workbook_bytes(["player", "squad", "gls"], _long_table(30_000))
     assert sum(1 for _ in sheet_rows(book)) == 30_001
     assert _peak(lambda: deque(sheet_rows(book), maxlen=1)) < 12_000_000
+
+
+def test_a_long_workbook_is_written_row_by_row(tmp_path):
+    with open(tmp_path / "long.xlsx", "wb") as out:
+        assert _peak(lambda: write_workbook(out, ["player", "squad", "gls"], _long_table(60_000))) < 12_000_000
+    assert sum(1 for _ in sheet_rows((tmp_path / "long.xlsx").read_bytes())) == 60_001
