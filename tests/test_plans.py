@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from touchline.plans import match_stats
 import datetime as dt
 
 import pytest
@@ -116,3 +118,10 @@ def test_match_positions_run_across_days_and_restart_per_season(spark):
     got = sorted((r["season_id"], r["position"], r["match_id"], r["stage"])
                  for r in shots.match_listing_view(spark.createDataFrame(rows, schema)).collect())
     assert got == [(8, 1, 7, ""), (9, 1, 10, "Final"), (9, 2, 30, ""), (9, 3, 5, ""), (9, 4, 20, "")]
+
+
+def test_stat_lines_spread_over_more_tasks_as_events_grow(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(match_stats, "TASK_EVENTS", 100)
+    events = Tables(spark, small_dir).match_events.limit(1950)
+    plan = match_stats.match_stat_lines_view(events)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(match_id#\d+L, 20\)", plan)

@@ -15,6 +15,7 @@ COUNTED = {
     "shots": "Shot",
 }
 XG = "decimal(28,18)"
+TASK_EVENTS = 250_000  # delivered events counted by one task
 
 
 def match_stat_lines_view(events: DataFrame) -> DataFrame:
@@ -22,14 +23,16 @@ def match_stat_lines_view(events: DataFrame) -> DataFrame:
 
     Events are shuffled once, by match: removing repeated deliveries and both
     levels of counting then happen where the match already is.  A match holds a
-    few thousand events, so no task depends on how busy a team or player is.
+    few thousand events, so no task depends on how busy a team or player is.  The
+    number of tasks follows the number of events, so that each holds about as many.
     """
     kind = F.array_position(F.array(*[F.lit(name) for name in COUNTED.values()]), F.col("type.name"))
     is_shot = F.col("type.name") == "Shot"
+    tasks = max(1, -(-events.count() // TASK_EVENTS))
     rows = events.select(
         *EVENT_KEY, F.col("team.id").alias("team_id"), F.col("player.id").alias("player_id"), kind.alias("kind"),
         F.when(is_shot & (F.col("shot.outcome.name") == "Goal"), 1).otherwise(0).alias("goal"),
-        F.when(is_shot, F.col("shot.xg")).alias("xg")).repartition("match_id").dropDuplicates(EVENT_KEY)
+        F.when(is_shot, F.col("shot.xg")).alias("xg")).repartition(tasks, "match_id").dropDuplicates(EVENT_KEY)
     counts = [F.count(F.when(F.col("kind") == i, 1)).alias(name) for i, name in enumerate(COUNTED, start=1)]
     lines = rows.groupBy("match_id", "team_id", "player_id").agg(
         F.count("*").alias("events"), *counts, F.sum("goal").alias("goals"),
