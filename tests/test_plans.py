@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from touchline.plans.shots import clean_events_view
 from touchline.plans import match_stats
 import datetime as dt
 
@@ -125,3 +126,9 @@ def test_stat_lines_spread_over_more_tasks_as_events_grow(spark, small_dir, monk
     events = Tables(spark, small_dir).match_events.limit(1950)
     plan = match_stats.match_stat_lines_view(events)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(match_id#\d+L, 20\)", plan)
+
+
+def test_clean_events_are_shuffled_once(spark, small_dir):
+    t = Tables(spark, small_dir)
+    plan = clean_events_view(t.match_events, t.matches)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"(?<!Broadcast)Exchange (\w+)\(", plan) == ["rangepartitioning"]

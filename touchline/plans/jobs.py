@@ -27,7 +27,6 @@ from touchline.sinks.history import (
     as_of_snapshots, read_history, retain_newest, snapshot_changes as changes_between, write_snapshot,
     write_version,
 )
-from touchline.sinks.layout import write_partitions
 from touchline.sinks.versions import read_if_stored
 from touchline.storage import run_folder, shared_root
 from touchline.tables import Tables
@@ -129,7 +128,7 @@ def match_event_load_job(events: DataFrame, matches: DataFrame, table_path: str,
     the unknown-match rows to the quarantine.  A full load: a rerun
     replaces the whole table, also where matches have moved to another season."""
     clean = S.clean_events_view(events, matches)
-    write_partitions(clean, table_path, ["competition_id", "season_id"], dynamic=False)
+    clean.write.mode("overwrite").partitionBy("competition_id", "season_id").parquet(table_path)
     S.unknown_match_events(events, matches).write.mode("overwrite").parquet(quarantine_path)
     return table_path
 

@@ -145,11 +145,14 @@ def match_listing_view(matches: DataFrame) -> DataFrame:
 
 def clean_events_view(events: DataFrame, matches: DataFrame) -> DataFrame:
     """Distinct events of known matches, flattened and tagged with the match's
-    competition, season and date."""
+    competition, season and date; sorted by these within each task.
+
+    Events are shuffled once, into ranges of seasons, matches and events: copies
+    of an event meet there, and the table can be written by season as it is.
+    """
     header = matches.select("match_id", "competition_id", "season_id", "match_date")
-    # Copies collapse in the map-side part of the de-duplication, so a much
-    # repeated file never reaches the join as a hot key.
-    known = distinct_events(events).join(header, "match_id", "inner")
+    place = ["competition_id", "season_id", *EVENT_KEY]
+    known = events.drop("loaded_at").join(header, "match_id", "inner").repartitionByRange(*place).dropDuplicates(place)
     return known.select(
         "match_id", F.col("index").alias("event_pos"), "period", "minute", "second",
         F.col("type.name").alias("type_name"), F.col("team.id").alias("team_id"),
