@@ -1,5 +1,8 @@
 """The n-gram join against all pairs compared one by one, on texts made up for the test."""
 
+import tracemalloc
+import numpy as np
+import pyarrow as pa
 import random
 import re
 
@@ -75,3 +78,18 @@ def test_components_of_chains_and_repeats(spark):
     links = spark.createDataFrame(chain, "a long, b long")
     roots = {r.node: r.root for r in connected_components(links, "a", "b").collect()}
     assert roots == {**{i: 0 for i in range(41)}, 90: 90, 100: 90}
+
+
+def test_comparing_many_near_copies_takes_little_memory():
+    """Texts made up for the test: 600 near copies with 300 shingles each."""
+    copies, size = 600, 300
+    tokens = np.tile(np.arange(size), (copies, 1))
+    tokens[:, 0] = 1_000_000 + np.arange(copies)
+    table = pa.table({"node": pa.array(range(copies), pa.int64()), "n_shingles": pa.array([size] * copies, pa.int64()),
+                      "tokens": pa.array(tokens.tolist(), pa.list_(pa.int64())), "side": pa.array([0] * copies, pa.int32())})
+    tracemalloc.start()
+    links = ngram_join._compared(75)(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(links.column("a").to_pylist()) | set(links.column("b").to_pylist()) == set(range(copies))
+    assert peak < 60_000_000

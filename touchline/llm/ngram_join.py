@@ -41,7 +41,7 @@ RARE = 16  # a shingle held by at most so many texts is an index key by itself
 BUCKET_TOKENS = 3_000_000  # shingles counted by one task at a time
 CHUNK_TOKENS = 1_000_000  # shingles a task gathers before it sends them on
 BLOCK_SETS = 1_000  # texts compared with as many others in one task
-COMMON_AT_ONCE = 4_000_000  # common shingles counted at a time
+COMMON_AT_ONCE = 500_000  # common shingles counted at a time; each takes about 40 bytes while it is
 _LOW = np.uint64((1 << 40) - 1)
 
 
