@@ -93,3 +93,20 @@ def test_comparing_many_near_copies_takes_little_memory():
     tracemalloc.stop()
     assert set(links.column("a").to_pylist()) | set(links.column("b").to_pylist()) == set(range(copies))
     assert peak < 60_000_000
+
+
+def test_links_of_near_copies_do_not_repeat_with_every_step(monkeypatch):
+    """Texts made up for the test: two families of near copies, counted a few texts at a time."""
+    monkeypatch.setattr(ngram_join, "COMMON_AT_ONCE", 5_000)
+    copies, size = 200, 50
+    tokens = np.arange(size) + 1_000 * (np.arange(copies) % 2)[:, None]
+    tokens[:, 0] = 1_000_000 + np.arange(copies)
+    table = pa.table({"node": pa.array(range(copies), pa.int64()), "n_shingles": pa.array([size] * copies, pa.int64()),
+                      "tokens": pa.array(tokens.tolist(), pa.list_(pa.int64())), "side": pa.array([0] * copies, pa.int32())})
+    links = ngram_join._compared(75)(table)
+    assert len(links) <= 2 * copies
+    root = list(range(copies))
+    for _ in range(copies):
+        for a, b in zip(links.column("a").to_pylist(), links.column("b").to_pylist()):
+            root[a] = root[b] = min(root[a], root[b])
+    assert root == [i % 2 for i in range(copies)]

@@ -27,13 +27,18 @@ def _links(df: DataFrame, high: str, low: str) -> DataFrame:
     return df.select(F.col(high).alias("node"), F.col(low).alias("other")).where("node != other").distinct()
 
 
-def forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Component numbers of the rows and columns of a link matrix whose rows and columns all have links."""
-    columns = np.arange(linked.shape[1])
+def forest(linked: np.ndarray, joined: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Component numbers of the rows and columns of a link matrix whose rows all have links.
+
+    ``joined`` holds the columns' numbers from matrices before this one, whose links count too.
+    """
     none = linked.shape[1]
+    columns = np.arange(none) if joined is None else joined
     while True:
         rows = np.where(linked, columns[None], none).min(1)
-        lower = np.minimum(columns, np.where(linked, rows[:, None], none).min(0))
+        lower = np.arange(none)
+        np.minimum.at(lower, columns, np.where(linked, rows[:, None], none).min(0))
+        lower = lower[columns]
         if (lower == columns).all():
             return rows, columns
         columns = lower

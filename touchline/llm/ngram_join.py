@@ -278,16 +278,18 @@ def _compared(percent: int):
         number[:] = -1
         number[left] = np.arange(len(left))
         asking = number[own] >= 0
-        out = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        met, joined, out = nodes[right], np.arange(len(right)), []
         for start, common in _overlaps(tokens[asking], number[own[asking]], len(left), against, holder, len(right)):
             rows = left[start:start + len(common)]
             linked = 100 * common >= percent * (sizes[rows][:, None] + sizes[right][None] - common)
             linked &= nodes[rows][:, None] != nodes[right][None]
-            some, others = linked.any(1), linked.any(0)
+            some = linked.any(1)
             if some.any():
-                row_of, column_of = forest(linked[np.ix_(some, others)])
-                met = nodes[right[others]]
-                out += [(nodes[rows[some]], met[row_of]), (met, met[column_of])]
+                row_of, joined = forest(linked[some], joined)
+                out.append((nodes[rows[some]], met[row_of]))
+        # The columns' links are given once, however many steps the rows took.
+        more = joined != np.arange(len(right))
+        out.append((met[more], met[joined[more]]))
         a, b = (np.concatenate(c) for c in zip(*out))
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
     return run
