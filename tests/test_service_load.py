@@ -14,7 +14,9 @@ from urllib.response import addinfourl
 
 import pytest
 
-from touchline.plans.service_load import DIMENSIONS, TOTALS, load_stats_service, read_loaded, service_requests
+from touchline.plans.service_load import (
+    DIMENSIONS, PIECE, TOTALS, array_pieces, fetch_answers, load_stats_service, read_loaded, service_requests,
+)
 from touchline.sources.http_transport import fetch
 
 BASE = "http://stats.invalid/v1"
@@ -81,3 +83,19 @@ def test_every_endpoint_is_stored_and_a_failure_changes_nothing(spark, requests,
     with pytest.raises(Exception, match="request for teams failed: the answer isn't an array"):
         load_stats_service(requests, store, BASE, service({**answers, "/teams": {"error": "not an array"}}))
     assert stored(spark, store) == before
+
+
+def test_answers_are_read_and_kept_in_pieces(spark):
+    rows = [{"a": ' ],[{"\\ é', "b": [1, {"c": None}]}, {}, {"a": "x" * 50}, {"b": []}] * 3
+    for text in (json.dumps(rows), " \n" + json.dumps(rows, indent=1, ensure_ascii=False) + "\n", "[]", "[ ]", json.dumps(rows[:1])):
+        for size in (3, 20, 100, 10_000):
+            pieces = list(array_pieces(io.StringIO(text), size))
+            assert [row for piece in pieces for row in json.loads(piece)] == json.loads(text) and pieces
+    for broken in ('[{"a": 1}', '[{"a": 1},]', '[{"a": 1} {"a": 2}]', "["):
+        with pytest.raises(ValueError, match="isn't a complete array"):
+            list(array_pieces(io.StringIO(broken), 5))
+
+    teams = [{**TEAM, "team_id": f"t{i}"} for i in range(30_000)]
+    asked = spark.createDataFrame([("teams", None, None)], "endpoint string, league string, season int")
+    bodies = [r.body for r in fetch_answers(asked, BASE, service({"/teams": teams})).orderBy("piece").collect()]
+    assert max(map(len, bodies)) <= PIECE + 200 and [team for body in bodies for team in json.loads(body)] == teams
