@@ -111,6 +111,13 @@ def test_event_files_keep_file_order_and_match_id(spark, tmp_path):
     assert rows[1]["player"]["name"] == "Zoë"
 
 
+def test_event_file_names_are_searched_once_per_file(spark, tmp_path):
+    (tmp_path / "7.json").write_text('[{"period": 1}, {"period": 2}]')
+    plan = read_event_files(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "regexp_extract" not in plan[:plan.index("Generate")]
+    assert "regexp_extract" in plan[plan.index("Generate"):]
+
+
 def test_match_files_take_ids_from_the_path(spark, tmp_path):
     root = tmp_path / "matches"
     _write(str(root / "11" / "90.json"), json.dumps([{"match_id": 5, "match_date": "2023-05-04"}]))

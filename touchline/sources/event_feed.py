@@ -27,10 +27,11 @@ def read_event_files(spark: SparkSession, path: str, schema: str = EVENT_SCHEMA)
     ``match_id`` is the number in the file name, ``event_pos`` the element's
     1-based position.  Fields absent from an object are null.
     """
+    # The file name is searched once per file, before its events are unfolded.
     files = spark.read.option("wholetext", True).text(path).select(
-        F.col("_metadata.file_name").alias("_file"), "value")
+        F.regexp_extract("_metadata.file_name", r"(\d+)(?:\.[A-Za-z]+)?$", 1).alias("_match"), "value")
     events = files.select(
-        F.regexp_extract("_file", r"(\d+)(?:\.[A-Za-z]+)?$", 1).cast("bigint").alias("match_id"),
+        F.col("_match").cast("bigint").alias("match_id"),
         F.posexplode(F.from_json("value", ArrayType(StructType.fromDDL(schema)), {"mode": "FAILFAST"})))
     return events.select("match_id", (F.col("pos") + 1).cast("bigint").alias("event_pos"), "col.*")
 
